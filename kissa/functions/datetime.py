@@ -20,9 +20,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, pattern: str, idx: int, default: int | None = None) -> Column:
-    part = F.regexp_extract(text, pattern, idx).try_cast("int")
-    return part if default is None else F.coalesce(part, F.lit(default))
+def _parts(text: Column, pattern: str) -> Column:
+    """The numeric fields of text matching ``pattern``, as an array of strings; null otherwise.
+
+    Separators are unified to '-' and split on that single character, so one
+    regular-expression match validates the layout and no regex extracts the
+    fields.  The split appears as one repeated subexpression, which Spark
+    evaluates once per row.
+    """
+    valid = F.when(text.rlike(pattern), text)
+    return F.split(F.translate(valid, "/T: ", "----"), "-")
+
+
+def _field(parts: Column, idx: int, default: int | None = None) -> Column:
+    value = F.try_element_at(parts, F.lit(idx)).try_cast("int")
+    return value if default is None else F.coalesce(value, F.lit(default))
 
 
 def parse_local_datetime(text) -> Column:
@@ -30,11 +42,9 @@ def parse_local_datetime(text) -> Column:
 
     Missing time parts are zero, and impossible dates such as February 30 give null.
     """
-    t = _col(text)
-    p = DATE_TIME_PATTERN
-    return F.try_make_timestamp_ntz(
-        _group(t, p, 1), _group(t, p, 2), _group(t, p, 3),
-        _group(t, p, 4, 0), _group(t, p, 5, 0), _group(t, p, 6, 0))
+    p = _parts(_col(text), DATE_TIME_PATTERN)
+    return F.try_make_timestamp_ntz(_field(p, 1), _field(p, 2), _field(p, 3),
+                                    _field(p, 4, 0), _field(p, 5, 0), _field(p, 6, 0))
 
 
 def parse_local_date(text) -> Column:
@@ -48,12 +58,10 @@ def parse_clock_on(day, clock, seconds: bool = False) -> Column:
     Unreadable text gives null.  No rollover: 24:00 or 25:30 are not clock
     times and give null.
     """
-    c = _col(clock)
     d = _col(day)
-    p = CLOCK_PATTERN if seconds else CLOCK_HM_PATTERN
-    sec = _group(c, p, 3, 0) if seconds else F.lit(0)
+    p = _parts(_col(clock), CLOCK_PATTERN if seconds else CLOCK_HM_PATTERN)
     return F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
-                                    _group(c, p, 1), _group(c, p, 2), sec)
+                                    _field(p, 1), _field(p, 2), _field(p, 3, 0))
 
 
 # A full shift start, Y-M-D H:mm and nothing else.
@@ -62,25 +70,25 @@ SHIFT_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
 
 def parse_ymd_hm(text) -> Column:
     """``Y-M-D H:mm`` text to ``timestamp_ntz``; any other layout (seconds included) gives null."""
-    t = _col(text)
-    p = SHIFT_PATTERN
-    return F.try_make_timestamp_ntz(_group(t, p, 1), _group(t, p, 2), _group(t, p, 3),
-                                    _group(t, p, 4), _group(t, p, 5), F.lit(0))
+    p = _parts(_col(text), SHIFT_PATTERN)
+    return F.try_make_timestamp_ntz(_field(p, 1), _field(p, 2), _field(p, 3),
+                                    _field(p, 4), _field(p, 5), F.lit(0))
 
 
 def parse_year_month(text) -> Column:
     """``yyyy/M`` text to the first of that month at midnight; unreadable gives null."""
-    t = _col(text)
-    p = YEAR_MONTH_PATTERN
-    return F.try_make_timestamp_ntz(_group(t, p, 1), _group(t, p, 2), F.lit(1),
-                                    F.lit(0), F.lit(0), F.lit(0))
+    p = _parts(_col(text), YEAR_MONTH_PATTERN)
+    return F.try_make_timestamp_ntz(_field(p, 1), _field(p, 2), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
 def strict(parsed: Column, raw, what: str) -> Column:
-    """Fail the job when non-null text does not parse; null text stays null."""
+    """Fail the job when non-null text does not parse; null text stays null.
+
+    The parsed value is referenced once, so an expensive parse is not repeated.
+    """
     r = _col(raw)
-    return F.when(r.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unreadable {what}: "), r))).otherwise(parsed)
+    return F.coalesce(parsed, F.when(r.isNotNull(), F.raise_error(
+        F.concat(F.lit(f"unreadable {what}: "), r))))
 
 
 def utc_text_to_local(text, zone: str = "Asia/Tokyo") -> Column:

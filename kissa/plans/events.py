@@ -31,8 +31,12 @@ def event_candidates(events_raw: DataFrame) -> DataFrame:
 
 
 def event_deduplicated(candidates: DataFrame) -> DataFrame:
+    """One row per event row equal in all but landing position; start and end derived before the shuffle."""
     keys = [c for c in candidates.columns if c not in _DEDUP_EXCLUDED]
-    return keep_first(candidates, keys, ARRIVAL)
+    timed = (candidates
+             .withColumn("start_at", parse_clock_on(F.col("event_day"), F.col("start_time")))
+             .withColumn("_end", parse_clock_on(F.col("event_day"), F.col("end_time"))))
+    return keep_first(timed, keys, ARRIVAL)
 
 
 def event_table(events_raw: DataFrame) -> DataFrame:
@@ -42,10 +46,8 @@ def event_table(events_raw: DataFrame) -> DataFrame:
     the start plus one hour, with no rollover past midnight.
     """
     df = event_deduplicated(event_candidates(events_raw))
-    start_at = parse_clock_on(F.col("event_day"), F.col("start_time"))
-    end_at = parse_clock_on(F.col("event_day"), F.col("end_time"))
-    df = (df.withColumn("start_at", start_at).where(F.col("start_at").isNotNull())
-            .withColumn("end_at", F.coalesce(end_at, F.col("start_at") + F.expr("INTERVAL 1 HOUR")))
+    df = (df.where(F.col("start_at").isNotNull())
+            .withColumn("end_at", F.coalesce("_end", F.col("start_at") + F.expr("INTERVAL 1 HOUR")))
             .withColumn("created_at", parse_local_datetime("created_at"))
             .withColumn("canceled_at", parse_local_datetime("canceled_at"))
             .withColumn("meetup_type", recode(F.col("meetup_type"), EVENT_FORMAT_LABELS)))

@@ -85,13 +85,14 @@ def meetup_wide(reservations: DataFrame, exclusions: DataFrame, clubs: DataFrame
     df = after_exclusions(reservations, exclusions)
     df = df.withColumn("event_day", strict(parse_local_date("event_day"), "event_day", "event day"))
     keys = [c for c in df.columns if c not in _DEDUP_EXCLUDED]
+    # The start is derived before the de-duplication shuffle, so it crosses the
+    # exchange as a plain column instead of being re-derived by later filters.
+    start_clock = F.regexp_extract(F.col("event_time"), START_CLOCK, 1)
+    df = df.withColumn("start_at", parse_clock_on(F.col("event_day"), start_clock, seconds=True))
     df = keep_first(df, keys, ARRIVAL)
 
-    start_clock = F.regexp_substr(F.col("event_time"), F.lit(START_CLOCK))
-    start_at = parse_clock_on(F.col("event_day"), start_clock, seconds=True)
     flags = status_flags(F.col("status"), F.col("cancel_note"))
-    df = (df.withColumn("start_at", start_at)
-            .withColumn("end_at", F.col("start_at") + F.expr("INTERVAL 1 HOUR"))
+    df = (df.withColumn("end_at", F.col("start_at") + F.expr("INTERVAL 1 HOUR"))
             .withColumn("event_id", require_not_null(F.col("event_id"), "event_id"))
             .withColumn("member_id", require_not_null(F.col("member_id"), "member_id"))
             .withColumns(flags)

@@ -30,7 +30,22 @@ def read_feed(spark: SparkSession, root: str, name: str, schema: StructType | No
         current = df.schema[field.name].dataType
         col = F.col(field.name)
         cols.append(col if current == field.dataType else col.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return spread_small_input(df.select(*cols))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a feed that landed as far fewer splits than there are cores.
+
+    A sheet export or a small archive often lands as one Parquet row group,
+    which Spark cannot split, so parsing and the map side of the first shuffle
+    would run in a single task.  Such input is redistributed round-robin
+    first.  A feed of many files already has at least as many splits as cores
+    and is left untouched, so large inputs never pay an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Feeds:
