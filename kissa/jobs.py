@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from kissa.operators.stores import StoreDim
 from kissa.plans import analytics, audits, close, events, identity, marts, meetups, orders
-from kissa.plans import profiles, reports, sheets
+from kissa.plans import profiles, refresh, reports, sheets
+from kissa.session import scratch_path
 from kissa.sources.feeds import Feeds
+from kissa.sources.published import read_published
 
 
 class Workspace:
@@ -30,6 +32,7 @@ class Workspace:
         self.root = root
         self.stage = stage
         self.feeds = Feeds(spark, root)
+        self.built: dict[str, DataFrame] = {}
 
     def _staged(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if self.stage else df
@@ -388,3 +391,24 @@ def unmapped_store_audit(spark, root):
 
 def store_dimension_check(spark, root):
     return audits.store_dimension_check(_ws(spark, root).feeds.stores)
+
+
+# Refresh and snapshots
+def full_refresh(spark, root, out_root: str | None = None, publish_event: bool = False):
+    """Rebuild and publish every table; one status row per table."""
+    ws = Workspace(spark, root, stage=True)
+    out_root = out_root or scratch_path(spark, "published")
+    return refresh.full_refresh(ws, out_root, publish_event=publish_event).to_frame(spark)
+
+
+def preview_snapshot(spark, root, out_root: str | None = None):
+    """Write every built table to its own Parquet folder; one size row per table."""
+    ws = Workspace(spark, root, stage=True)
+    rows = refresh.preview_snapshot(ws, out_root or scratch_path(spark, "preview"))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count bigint")
+
+
+def published_row_counts(spark, out_root: str, tables: list[str]):
+    """Row count of the published version of each table."""
+    rows = [(name, read_published(spark, out_root, name).count()) for name in tables]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
