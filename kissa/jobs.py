@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kissa.operators.stores import StoreDim
-from kissa.plans import analytics, audits, close, events, identity, marts, meetups, orders
-from kissa.plans import profiles, refresh, reports, sheets
+from kissa.plans import analytics, audits, close, events, forecast, identity, marts, meetups, orders
+from kissa.plans import prediction, profiles, refresh, reports, sheets
 from kissa.session import scratch_path
 from kissa.sources.feeds import Feeds
 from kissa.sources.published import read_published
@@ -412,3 +412,15 @@ def published_row_counts(spark, out_root: str, tables: list[str]):
     """Row count of the published version of each table."""
     rows = [(name, read_published(spark, out_root, name).count()) for name in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# Models
+def no_show_prediction(spark, root):
+    """Risk of a no-show or cancellation for each planned reservation."""
+    return prediction.no_show_prediction(_ws(spark, root).meetup_table)
+
+
+def visit_forecast(spark, root):
+    """Person-day forecast per in-scope store for the 28 days after the latest order."""
+    ws = _ws(spark, root)
+    return forecast.visit_forecast(ws.daily_visits, ws.daily_goal_table, ws.stores, ws.latest_day)
