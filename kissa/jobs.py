@@ -366,7 +366,8 @@ def dedup_audit(spark, root):
         "meetup": (excluded_in, ws.meetups_wide),
         "event": (candidates, events.event_deduplicated(candidates)),
         "goal": (f.daily_targets, f.daily_targets.dropDuplicates(goal_keys)),
-        "report": (f.form_responses, reports.latest_per_shift(ws.shift_reports_wide)),
+        "report": (f.form_responses, reports.latest_per_shift(
+            reports.shift_reports_wide(f.form_responses, f.form_items, ws.stores, strict=False))),
     })
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kissa.functions.datetime import month_date, parse_ymd_hm, render_datetime, utc_text_to_local
-from kissa.functions.numeric import lenient_long, strict_long
+from kissa.functions.numeric import lenient_long, strict_long, truncating_long
 from kissa.functions.text import first_digits, remove_spaces
 from kissa.operators.combine import merge_on_keys
 from kissa.operators.stores import StoreDim
@@ -104,13 +104,18 @@ def complete_shift_time(text: Column, submitted: Column) -> Column:
     return F.when(text.isNull(), F.lit(None)).when((tokens == 2) & (hyphens == 2), full).otherwise(yearless)
 
 
-def shift_reports_wide(responses: DataFrame, items: DataFrame, stores: StoreDim) -> DataFrame:
+def shift_reports_wide(responses: DataFrame, items: DataFrame, stores: StoreDim,
+                       strict: bool = True) -> DataFrame:
     """Typed reports, before keeping the latest per shift and staff member.
 
     Counts go through a truncating cast, so ``12.7`` is 12; a missing or
-    non-numeric staff number or count fails the job.  Invitations that are not
-    numbers are 0.  Submission times are converted from UTC to local time.
+    non-numeric staff number or count fails the job (with ``strict=False``,
+    as audits need, it is null instead).  Invitations that are not numbers
+    are 0.  Submission times are converted from UTC to local time.
     """
+    def count(col: str, what: str):
+        return strict_long(col, what) if strict else truncating_long(col)
+
     ids = common_questions(items)
     a = F.col("answers")
     df = responses.select(
@@ -122,12 +127,12 @@ def shift_reports_wide(responses: DataFrame, items: DataFrame, stores: StoreDim)
     df = stores.code_of(df.withColumnRenamed("_store", "store"), "store")
     return df.select(
         "responseId", "_submitted", "store_code", "store",
-        strict_long("_staff_number", "staff number").alias("staff_number"),
+        count("_staff_number", "staff number").alias("staff_number"),
         remove_spaces("_staff_name").alias("staff_name"),
         complete_shift_time(F.col("_shift_in"), F.col("_submitted")).alias("shift-in_at"),
-        strict_long("_customer_count", "customer count").alias("customer_count"),
-        strict_long("_target_count", "target count").alias("target_count"),
-        strict_long("_non_announcement", "non-announcement count").alias("non-announcement"),
+        count("_customer_count", "customer count").alias("customer_count"),
+        count("_target_count", "target count").alias("target_count"),
+        count("_non_announcement", "non-announcement count").alias("non-announcement"),
         lenient_long("_invitation").alias("invitation"))
 
 
