@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kissa.functions.datetime import parse_local_datetime
 from kissa.operators.stores import StoreDim
 from kissa.plans import analytics, audits, close, events, forecast, identity, marts, meetups, orders
 from kissa.plans import prediction, profiles, refresh, reports, sheets
@@ -114,8 +115,13 @@ class Workspace:
     # Parameters derived from the data
     @cached_property
     def latest_day(self) -> date:
-        """The last order day loaded: the default as-of date of the profiles."""
-        value = self.orders_wide.agg(F.max(F.to_date("ordered_at"))).first()[0]
+        """The last order day loaded: the default as-of date of the profiles.
+
+        Read from the raw feed: de-duplication never changes the latest time,
+        so this is one scan and one aggregate, not the whole order job.
+        """
+        parsed = parse_local_datetime(F.col("registered_at"))
+        value = self.feeds.drink_orders.agg(F.max(F.to_date(parsed))).first()[0]
         return value or date.today()
 
     def default_period(self) -> close.Period:

@@ -34,15 +34,23 @@ def _anchor(as_of) -> Column:
     return april_anchor(F.lit(as_of).cast("date"))
 
 
-def user_visit_profile(orders_wide: DataFrame) -> DataFrame:
-    """Per person, over each person-day's first order: days, first/last time, first store, attributes."""
+def user_visit_profile(orders_wide: DataFrame, anchor: Column | None = None) -> DataFrame:
+    """Per person, over each person-day's first order: days, first/last time, first store, attributes.
+
+    With ``anchor``, also counts the person-days on or after it.  All orders of
+    a person-day share its date and the anchor is a midnight, so counting first
+    rows equals counting distinct person-days over all rows, in the same pass.
+    """
     firsts = keep_first(orders_wide.where(F.col("connected_id").isNotNull()), ["DU_id"], ARRIVAL)
+    since = ([F.count(F.when(F.col("ordered_at") >= anchor, F.col("DU_id"))).alias("visit_since_april")]
+             if anchor is not None else [])
     return (firsts.groupBy("connected_id")
             .agg(F.count("DU_id").alias("visit"),
                  F.min("ordered_at").alias("first_ordered_at"),
                  F.max("ordered_at").alias("last_ordered_at"),
                  first_non_null("store_code").alias("store_code"),
-                 *[last_non_null(c).alias(c) for c in ("grade", "university", "faculty")]))
+                 *[last_non_null(c).alias(c) for c in ("grade", "university", "faculty")],
+                 *since))
 
 
 def user_attendance_profile(meetups_wide: DataFrame) -> DataFrame:
@@ -98,11 +106,7 @@ def user_profile(orders_wide: DataFrame, meetups_wide: DataFrame, stores: StoreD
     columns stay null for a person absent from that side.
     """
     anchor = _anchor(as_of)
-    visit_side = user_visit_profile(orders_wide)
-    visit_april = (orders_wide.where(F.col("connected_id").isNotNull()).groupBy("connected_id")
-                   .agg(F.count_distinct(F.when(F.col("ordered_at") >= anchor, F.col("DU_id")))
-                        .alias("visit_since_april")))
-    visit_side = visit_side.join(visit_april, on="connected_id", how="left")
+    visit_side = user_visit_profile(orders_wide, anchor)
     meet_side = (meetups_wide.where(F.col("connected_id").isNotNull()).groupBy("connected_id")
                  .agg(F.sum("attendance").alias("attendance"),
                       F.count("cancel_note").alias("cancel"),
