@@ -82,7 +82,7 @@ def retention_cohort(orders_wide: DataFrame) -> DataFrame:
     active = (months.join(firsts, on="connected_id")
               .withColumn("month_offset", F.months_between("m", "cohort_month").cast("long"))
               .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_persons")))
-    return (active.join(F.broadcast(sizes), on="cohort_month")
+    return (active.join(sizes, on="cohort_month")
             .select("cohort_month", "month_offset", "cohort_size", "active_persons"))
 
 

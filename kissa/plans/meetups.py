@@ -9,6 +9,7 @@ from kissa.functions.datetime import (fiscal_year, month_start, parse_clock_on,
                                       render_datetime, strict)
 from kissa.functions.numeric import ratio, require_not_null
 from kissa.functions.text import integer_id_text
+from kissa.operators.combine import broadcast_if_small
 from kissa.operators.ordering import ARRIVAL, keep_first, keep_last, with_arrival
 from kissa.operators.stores import StoreDim
 
@@ -103,8 +104,8 @@ def meetup_wide(reservations: DataFrame, exclusions: DataFrame, clubs: DataFrame
             .withColumn("pickup_flag", F.coalesce(F.col("pickup") == PRIORITY, F.lit(False)).cast("long"))
             .withColumn("bukatsu_id", integer_id_text("bukatsu_id")))
     df = stores.code_of(df, "store")
-    master = club_master(clubs)
-    return df.join(F.broadcast(master), on="bukatsu_id", how="left")
+    master = broadcast_if_small(club_master(clubs))
+    return df.join(master, on="bukatsu_id", how="left")
 
 
 def meetup_table(wide: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kissa.functions.datetime import month_date, parse_ymd_hm, render_datetime, utc_text_to_local
 from kissa.functions.numeric import lenient_long, strict_long, truncating_long
 from kissa.functions.text import first_digits, remove_spaces
-from kissa.operators.combine import merge_on_keys
+from kissa.operators.combine import broadcast_if_small, merge_on_keys
 from kissa.operators.stores import StoreDim
 
 # Titles of the common questions and the column each becomes.
@@ -206,7 +206,7 @@ def store_report_export(reports: DataFrame, responses: DataFrame, items: DataFra
                        .join(answered, on="question_id", how="left_semi")
                        .select(F.col("section").alias("store_code"), "question_id",
                                F.col("title").alias("header")))
-    slots = kept.select("store_code", "responseId").join(F.broadcast(store_questions), on="store_code")
+    slots = kept.select("store_code", "responseId").join(broadcast_if_small(store_questions), on="store_code")
     per_store = (slots.join(answers, on=["responseId", "question_id"], how="left")
                  .select("store_code", "responseId", "header", "question_id", "value"))
     return common.unionByName(per_store)
