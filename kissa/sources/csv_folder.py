@@ -33,6 +33,9 @@ ORDER_HEADERS = {
     "大学/キャンパス": "university", "学年": "grade", "卒年": "graduation_year", "学部・学科": "faculty",
     "タイプ": "type", "登録日": "registered_at", "ドリンク": "drink",
 }
+# Output column order of the order archive.
+ORDER_COLUMNS = ["order_id", "connected_id", "store", "group_label", "university", "grade",
+                 "graduation_year", "faculty", "type", "registered_at", "drink"]
 
 
 class EmptyFolder(ValueError):
@@ -78,12 +81,14 @@ def classify_files(spark: SparkSession, folder: str,
 
 
 def read_csv_folder(spark: SparkSession, folder: str, headers: dict[str, str],
-                    encodings: tuple[str, ...] = DEFAULT_ENCODINGS) -> DataFrame:
+                    encodings: tuple[str, ...] = DEFAULT_ENCODINGS,
+                    columns: list[str] | None = None) -> DataFrame:
     """Rows of every CSV file in ``folder`` as text, with ``file_name`` and 1-based ``line_no``.
 
     ``headers`` maps a header as written to its column name; a column missing
     from a file is null for that file's rows and unknown headers are dropped.
-    An empty folder or a file no encoding can decode is an error.
+    ``columns`` orders the output (default: the order of ``headers``).  An
+    empty folder or a file no encoding can decode is an error.
     """
     classes = classify_files(spark, folder, encodings)
     listing = (classes.groupBy("encoding", "header")
@@ -93,7 +98,7 @@ def read_csv_folder(spark: SparkSession, folder: str, headers: dict[str, str],
     bad = [r for r in listing if r["encoding"] is None]
     if bad:
         raise UndecodableFile(f"files decode with none of {encodings}: {bad[0]['paths'][:5]}")
-    columns = list(headers.values())
+    columns = columns or list(headers.values())
     parts = []
     for row in listing:
         names = row["header"].split("\x1f")
