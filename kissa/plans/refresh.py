@@ -11,6 +11,7 @@ them and lineage stays short.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -20,6 +21,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from kissa.plans import marts, profiles, reports
 from kissa.sources.published import new_run_id, publish, write_per_store
 
+log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = StructType([StructField("table_name", StringType(), False),
                             StructField("status", StringType(), False),
                             StructField("row_count", LongType(), True)])
@@ -35,6 +38,7 @@ class RefreshResult:
     run_id: str
     rows: list[tuple[str, str, int | None]] = field(default_factory=list)
     errors: dict[str, str] = field(default_factory=dict)
+    unmapped: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
@@ -115,6 +119,7 @@ def full_refresh(ws, out_root: str, publish_event: bool = False, as_of: date | N
         except Exception as exc:
             result.rows.append((name, "failed", None))
             result.errors[name] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+    result.unmapped = _report_unmapped(ws)
     if export_root is not None and "report_new" in ws.built:
         try:
             export = reports.store_report_export(ws.built["report_new"], ws.feeds.form_responses,
@@ -125,6 +130,22 @@ def full_refresh(ws, out_root: str, publish_event: bool = False, as_of: date | N
     return result
 
 
+def _report_unmapped(ws) -> dict[str, list[str]]:
+    """Distinct store names per feed that found no store code, logged as warnings."""
+    from kissa.jobs import unmapped_store_audit
+    try:
+        rows = unmapped_store_audit(ws.spark, ws.root).collect()
+    except Exception as exc:
+        log.warning("unmapped store check failed: %s", str(exc).splitlines()[0] if str(exc) else exc)
+        return {}
+    found: dict[str, list[str]] = {}
+    for row in rows:
+        found.setdefault(row["feed"], []).append(row["store"])
+    for feed_name, names in sorted(found.items()):
+        log.warning("%s: store names without a code: %s", feed_name, sorted(names))
+    return found
+
+
 def preview_snapshot(ws, out_root: str, as_of: date | None = None) -> list[tuple[str, int, int]]:
     """Write every buildable table, event included, to its own Parquet folder.
 

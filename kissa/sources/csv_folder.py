@@ -120,3 +120,13 @@ def read_csv_folder(spark: SparkSession, folder: str, headers: dict[str, str],
     numbered = stacked.join(firsts, on="file_name").withColumn(
         "line_no", (F.col("_pos") - F.col("_first") + 1).cast("long"))
     return numbered.select(*columns, "file_name", "line_no")
+
+
+def as_archive_feed(rows: DataFrame, schema) -> DataFrame:
+    """CSV rows read by :func:`read_csv_folder` as archive rows of a feed with the declared ``schema``.
+
+    Adds ``source = 'archive'`` and casts every column strictly, so the result
+    can be stacked with the live sheet's rows and given to the feed's job.
+    """
+    from kissa.sources.feeds import conform
+    return conform(rows.withColumn("source", F.lit("archive")), schema, "archive")

@@ -21,7 +21,15 @@ def read_feed(spark: SparkSession, root: str, name: str, schema: StructType | No
     columns that no later step reads.
     """
     schema = schema or schemas.FEEDS[name]
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), schema, name)
+
+
+def conform(df: DataFrame, schema: StructType, name: str = "feed") -> DataFrame:
+    """Select the declared columns by name and cast them to their declared types.
+
+    Casts are ANSI casts, so text that is not a valid value of the declared
+    type (an order id of ``12.5``, say) fails the job instead of becoming null.
+    """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise SchemaMismatch(f"{name}: missing columns {missing}")
