@@ -27,3 +27,28 @@ def test_store_lookup_is_broadcast_and_dedup_limits_map_side(spark, sf001):
 def test_scan_prunes_columns(spark, sf001):
     plan = jobs.daily_visits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "group_label" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators printed with an order but no partition keys."""
+    found = []
+    for line in plan.splitlines():
+        if " Window [" in line or line.lstrip("+-: ").startswith("Window ["):
+            tail = line.rsplit(" AS ", 1)[-1]
+            if tail.count("], [") == 1:
+                found.append(line.strip())
+    return found
+
+
+def test_no_unpartitioned_window_over_growing_tables(spark):
+    from tests.conftest import data_dir
+    small = data_dir("sf0.001")
+    names = ["order_table", "visit_sequence", "meetup_table", "event_table", "daily_store_mart",
+             "monthly_store_mart", "user_profile", "daily_target_gap", "store_ranking_monthly",
+             "drink_mix_monthly", "visit_gap_distribution", "retention_cohort", "staff_shift_summary",
+             "shift_report_table", "store_report_export", "person_funnel", "event_to_visit_conversion"]
+    for name in names:
+        plan = _plan(getattr(jobs, name)(spark, small))
+        for window in _unpartitioned_windows(plan):
+            # Only the fixed form layout (about a hundred items) is ordered in a single task.
+            assert "position" in window, (name, window)

@@ -40,6 +40,7 @@ def test_csv_folder_errors(spark):
         read_csv_folder(spark, empty, HEADERS)
     bad = tempfile.mkdtemp(prefix="csv-bad-")
     with open(os.path.join(bad, "x.csv"), "wb") as fh:
+        # Made-up corrupted bytes that are not valid UTF-8.
         fh.write(b"\x82\xa0\xff\xfe\x80,\x81\n")
     with pytest.raises(UndecodableFile):
         read_csv_folder(spark, bad, HEADERS, encodings=("utf-8",))
