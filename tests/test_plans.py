@@ -34,8 +34,8 @@ def _unpartitioned_windows(plan: str) -> list[str]:
     found = []
     for line in plan.splitlines():
         if " Window [" in line or line.lstrip("+-: ").startswith("Window ["):
-            tail = line.rsplit(" AS ", 1)[-1]
-            if tail.count("], [") == 1:
+            groups = line.rsplit(" AS ", 1)[-1].split("], [")[1:]
+            if len(groups) == 1 and (" ASC" in groups[0] or " DESC" in groups[0]):
                 found.append(line.strip())
     return found
 
