@@ -92,9 +92,13 @@ def strict(parsed: Column, raw, what: str) -> Column:
 
 
 def utc_text_to_local(text, zone: str = "Asia/Tokyo") -> Column:
-    """ISO UTC text (``...Z``, optional fraction) to local wall time in ``zone``."""
-    instant = F.to_timestamp(_col(text))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), instant.cast("timestamp_ntz"))
+    """ISO UTC text (``...Z``, optional fraction) to local wall time in ``zone``.
+
+    The text is read as a UTC wall time without going through the session
+    time zone, so the result does not depend on the session's settings.
+    """
+    utc_wall = F.regexp_replace(_col(text), "Z$", "").try_cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
 def month_start(ts) -> Column:
@@ -119,6 +123,26 @@ def april_anchor(as_of) -> Column:
 
 
 def render_datetime(ts, placeholder: str | None = None) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text; null renders as ``placeholder`` when given."""
-    out = F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    """``yyyy-MM-dd HH:mm:ss`` text; null renders as ``placeholder`` when given.
+
+    Built from the value's own fields, so a wall time that does not exist in
+    the session's time zone (a daylight-saving gap) still renders as written.
+    """
+    t = _col(ts)
+    out = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t),
+                          F.hour(t), F.minute(t), F.second(t))
+    out = F.when(t.isNotNull(), out)
+    return out if placeholder is None else F.coalesce(out, F.lit(placeholder))
+
+
+def render_date(ts, placeholder: str | None = None) -> Column:
+    """``yyyy-MM-dd`` text of a date or timestamp; null renders as ``placeholder`` when given."""
+    t = _col(ts)
+    out = F.when(t.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(t), F.month(t), F.dayofmonth(t)))
     return out if placeholder is None else F.coalesce(out, F.lit(placeholder))
+
+
+def truncate_to_second(ts) -> Column:
+    """Drop the fraction of a second, without passing through the session time zone."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t))

@@ -20,7 +20,7 @@ from kissa.functions.datetime import parse_local_datetime
 from kissa.operators.stores import StoreDim
 from kissa.plans import analytics, audits, close, events, forecast, identity, marts, meetups, orders
 from kissa.plans import prediction, profiles, refresh, reports, sheets
-from kissa.session import scratch_path
+from kissa.session import ensure_checkpoint_dir, scratch_path
 from kissa.sources.feeds import Feeds
 from kissa.sources.published import read_published
 
@@ -36,7 +36,10 @@ class Workspace:
         self.built: dict[str, DataFrame] = {}
 
     def _staged(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.stage else df
+        if not self.stage:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def stores(self) -> StoreDim:

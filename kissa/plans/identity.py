@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kissa.session import ensure_checkpoint_dir
+
 MAX_ROUNDS = 64
 
 
@@ -42,6 +44,7 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
 
     The component id is the smallest node of the component.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     current = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     for _ in range(max_rounds):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kissa.functions.datetime import month_date, month_start, parse_local_datetime, strict
+from kissa.functions.datetime import month_date, month_start, parse_local_datetime, render_date, strict
 from kissa.functions.numeric import require_not_null
 from kissa.functions.text import clean_university
 from kissa.operators.ordering import ARRIVAL, keep_first, running_number, with_arrival
@@ -23,7 +23,7 @@ def person_day_key(ordered_at, connected_id, store_code) -> "F.Column":
 
     Null when the person is null; a missing time or code prints as ``NaT`` or ``nan``.
     """
-    day = F.coalesce(F.date_format(ordered_at, "yyyy-MM-dd"), F.lit("NaT"))
+    day = render_date(ordered_at, "NaT")
     code = F.coalesce(store_code.cast("string"), F.lit("nan"))
     return F.concat(day, F.lit("_"), connected_id, F.lit("_"), code)
 

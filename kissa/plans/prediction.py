@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kissa.functions.datetime import parse_local_date
+from kissa.session import ensure_checkpoint_dir
 
 CATEGORICAL = ["meetup_type", "grade", "gender", "bunri", "reservation_way", "store_text", "weekday",
                "hour"]
@@ -83,6 +84,7 @@ def prepare(meetups: DataFrame) -> DataFrame:
     checkpoint folder makes those reads cheap and cuts the lineage back to the
     raw feeds.
     """
+    ensure_checkpoint_dir(meetups.sparkSession)
     rows = _features(meetups.where(F.col("start_at").isNotNull()))
     return _with_history(rows).fillna("none", subset=CATEGORICAL).checkpoint(eager=True)
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kissa.functions.datetime import month_date, parse_ymd_hm, render_datetime, utc_text_to_local
+from kissa.functions.datetime import (month_date, parse_ymd_hm, render_datetime, truncate_to_second,
+                                      utc_text_to_local)
 from kissa.functions.numeric import lenient_long, strict_long, truncating_long
 from kissa.functions.text import first_digits, remove_spaces
 from kissa.operators.combine import broadcast_if_small, merge_on_keys
@@ -146,7 +147,7 @@ def latest_per_shift(wide: DataFrame) -> DataFrame:
 def shift_report_table(wide: DataFrame) -> DataFrame:
     """Latest valid report per shift and staff member; shifts after the submission are dropped."""
     df = latest_per_shift(wide).withColumn(
-        "timestamp", F.date_trunc("second", F.col("_submitted")).cast("timestamp_ntz"))
+        "timestamp", truncate_to_second("_submitted"))
     return df.where(F.col("shift-in_at") <= F.col("timestamp")).select(*REPORT_COLUMNS)
 
 

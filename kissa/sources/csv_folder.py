@@ -90,6 +90,9 @@ def read_csv_folder(spark: SparkSession, folder: str, headers: dict[str, str],
     ``columns`` orders the output (default: the order of ``headers``).  An
     empty folder or a file no encoding can decode is an error.
     """
+    # Code page 932 is one of the Java charsets Spark accepts only with this setting.
+    if spark.conf.get("spark.sql.legacy.javaCharsets", "false").lower() != "true":
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     classes = classify_files(spark, folder, encodings)
     listing = (classes.groupBy("encoding", "header")
                .agg(F.sort_array(F.collect_list("path")).alias("paths")).collect())

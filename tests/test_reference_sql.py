@@ -31,3 +31,15 @@ def test_job_matches_reference_sql(spark, landed, name):
     rows = con.execute(reference_sql(name)).fetchall()
     assert [d[0] for d in con.description] == df.columns
     assert_same_rows(df, rows)
+
+
+@pytest.mark.parametrize("name", ["order_table", "meetup_table", "event_table", "shift_report_table",
+                                  "daily_store_mart", "monthly_store_mart", "user_profile",
+                                  "store_report_export", "period_close_status", "staff_shift_summary"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, duck_sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        assert_same_rows(df, duck_sf001.execute(reference_sql(name)).fetchall())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -93,3 +93,11 @@ def test_csv_archive_rows_feed_the_order_job(spark):
     _write(folder, "orders_2.csv", "結合ID,オーダーID,店舗名,登録日\nu2,3.5,Alpha店,2025/04/01 10:00\n", "utf-8")
     with pytest.raises(Exception):
         as_archive_feed(read_csv_folder(spark, folder, ORDER_HEADERS), schemas.DRINK_ORDERS).collect()
+
+
+def test_csv_reader_enables_code_page_932_itself(spark):
+    spark.conf.set("spark.sql.legacy.javaCharsets", "false")
+    folder = tempfile.mkdtemp(prefix="csv-cp932-")
+    # Made-up row in code page 932.
+    _write(folder, "a.csv", "名前,値\n髙橋,1\n", "cp932")
+    assert [r.name for r in read_csv_folder(spark, folder, HEADERS).collect()] == ["髙橋"]
