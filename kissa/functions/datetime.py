@@ -125,20 +125,16 @@ def april_anchor(as_of) -> Column:
 def render_datetime(ts, placeholder: str | None = None) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text; null renders as ``placeholder`` when given.
 
-    Built from the value's own fields, so a wall time that does not exist in
-    the session's time zone (a daylight-saving gap) still renders as written.
+    A cast of the zone-less value, so a wall time that does not exist in the
+    session's time zone (a daylight-saving gap) still renders as written.
     """
-    t = _col(ts)
-    out = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t),
-                          F.hour(t), F.minute(t), F.second(t))
-    out = F.when(t.isNotNull(), out)
+    out = truncate_to_second(ts).cast("string")
     return out if placeholder is None else F.coalesce(out, F.lit(placeholder))
 
 
 def render_date(ts, placeholder: str | None = None) -> Column:
     """``yyyy-MM-dd`` text of a date or timestamp; null renders as ``placeholder`` when given."""
-    t = _col(ts)
-    out = F.when(t.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(t), F.month(t), F.dayofmonth(t)))
+    out = F.to_date(_col(ts)).cast("string")
     return out if placeholder is None else F.coalesce(out, F.lit(placeholder))
 
 
