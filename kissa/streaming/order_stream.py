@@ -38,9 +38,13 @@ def start_order_stream(spark: SparkSession, landing: str, state_root: str, check
 
 
 def stream_daily_visits(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
-                        stores: StoreDim) -> DataFrame:
-    """Run the stream over everything landed so far, then return daily visits of all merged orders."""
-    query = start_order_stream(spark, landing, state_root, checkpoint, stores)
+                        stores: StoreDim, files_per_batch: int = 1) -> DataFrame:
+    """Run the stream over everything landed so far, then return daily visits of all merged orders.
+
+    A micro-batch of several files is merged in arrival order within itself,
+    so the result does not depend on ``files_per_batch``.
+    """
+    query = start_order_stream(spark, landing, state_root, checkpoint, stores, files_per_batch)
     query.awaitTermination()
     rows = OrderLog(spark, state_root).rows()
     if rows is None:
