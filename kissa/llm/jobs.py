@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kissa.llm.chat import format_chats, read_back
 from kissa.llm.contamination import is_contaminated, match_benchmark
+from kissa.llm.context_tree import score_texts
 from kissa.llm.line_runs import drop_repeated_lines
 from kissa.llm.page_text import extract_text
 from kissa.llm.quality import measures, verdict
@@ -34,6 +35,16 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 chance under context trees and under word counts; a tenth is held out of training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    lm = F.col("lm")
+    return score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"),
+        *[lm[c].alias(c) for c in ("n_tokens", "n_known", "train_tokens", "base_score", "score")])
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the counts behind the quality rules and whether it passes them."""
     q = F.col("quality")
