@@ -15,6 +15,7 @@ from kissa.llm.context_tree import score_texts
 from kissa.llm.line_runs import drop_repeated_lines
 from kissa.llm.page_text import extract_text
 from kissa.llm.quality import measures, verdict
+from kissa.llm.repeats import remove_repeats
 from kissa.llm.simhash import near_duplicate_groups
 from kissa.llm.url_rules import judge_urls, rules_table
 from kissa.llm.word_bpe import decode_ids, encode_texts
@@ -45,6 +46,15 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
         *[lm[c].alias(c) for c in ("n_tokens", "n_known", "train_tokens", "base_score", "score")])
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes go because earlier documents hold their passage."""
+    kept = F.col("kept")
+    removed = F.aggregate(kept["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", kept["n_bytes"].alias("n_bytes"), removed.alias("n_removed"),
+        F.size(kept["spans"]).cast("long").alias("n_spans"), F.sha2(kept["bytes"], 256).alias("kept_sha256"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the counts behind the quality rules and whether it passes them."""
     q = F.col("quality")
