@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +40,30 @@ def quoted(name: str) -> Column:
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for null."""
     return F.coalesce(F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)), F.array().cast("array<string>"))
+
+
+def portions(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` has about ``size`` bytes at most, or a single row."""
+    for batch in batches:
+        ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(ends):
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables of at least ``rows`` rows that never end within a key."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows and len(batch):
+            table = pa.Table.from_batches(waiting)
+            keys = table[key].to_numpy()
+            whole = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
+            if whole:
+                yield table.slice(0, whole)
+                waiting = table.slice(whole).combine_chunks().to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kissa.llm.columns import fresh, quoted
+from kissa.llm.columns import fresh, portions, quoted
 from kissa.session import scratch_path
 
 WINDOW = 13
@@ -71,7 +71,7 @@ def item_terms(items: DataFrame, id_column: str = "item_id", text: str = "text")
 def term_counts(docs: DataFrame, flags: np.ndarray) -> DataFrame:
     """(``term``, ``count``) over all texts, for the terms that the filter lets through."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text"):
             found = Counter()
             for text in batch.column(0):
                 words = words_of(text.as_py())
@@ -84,7 +84,7 @@ def term_counts(docs: DataFrame, flags: np.ndarray) -> DataFrame:
 def postings(docs: DataFrame, flags: np.ndarray) -> DataFrame:
     """(``term``, ``doc``, ``version``, ``positions``) for the terms that the filter lets through."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text"):
             rows = []
             for doc, version, text in zip(batch.column(0), batch.column(1), batch.column(2)):
                 words, at = words_of(text.as_py()), defaultdict(list)

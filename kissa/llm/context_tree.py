@@ -8,8 +8,8 @@ weighting mixes the estimates of all depths by how well each would have coded th
 training texts. Beyond the deepest context seen in training, the deepest known one decides.
 
 Work is split so that nothing grows in one place: tasks reduce texts to counts of
-``DEPTH`` + 1 bytes, Spark sums them and weights the trees level by level, and each node ends
-as one of 2^24 packed cells. That table has 64 MB whatever the corpus; when two nodes fall
+``DEPTH`` + 1 bytes, Spark sums them, the trees are weighted where their contexts end alike, and each
+node ends as one of 2^24 packed cells. That table has 64 MB whatever the corpus; when two nodes fall
 into one cell, the one with more counts stays, and a tag tells most strangers apart.
 
 Beside it stands a unigram baseline over words. The most frequent words are looked up in the tasks,
@@ -30,10 +30,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kissa.llm.columns import fresh, quoted
+from kissa.llm.columns import fresh, portions, quoted, whole_groups
 from kissa.session import scratch_path
 
 DEPTH = 5
+SHARED = 2  # last bytes of a context that place it in a task
 CELL_BITS = 24
 FREQUENT = 1 << 17  # words whose counts every task holds
 REMEMBERED_BITS = 22  # grams whose scores a task keeps at hand
@@ -83,14 +84,17 @@ def _grams(data: bytes) -> np.ndarray:
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
-    """(``gram``, ``n``): how often each byte stands behind each DEPTH bytes, over all rows of ``text``."""
+    """(``recent``, ``gram``, ``n``): how often each byte stands behind each DEPTH bytes, a row per gram and chunk.
+
+    ``recent`` holds the last SHARED bytes before the counted one.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text"):
             for grams, _ in chunks([b" ".join(words_of(t.as_py())) + END for t in batch.column(0)]):
                 gram, n = np.unique(grams, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
-    return (texts.select("text").mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    return (texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            .select(F.expr(f"(gram >> 8) & {(1 << 8 * SHARED) - 1}").cast("int").alias("recent"), "gram", "n"))
 
 
 def _cells(depth: int, context: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,47 +106,73 @@ def _cells(depth: int, context: np.ndarray, node: np.ndarray) -> tuple[np.ndarra
     return (h & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64), (h >> np.uint64(40)).astype(np.int64) % 255 + 1
 
 
+def weigh_levels(context: np.ndarray, node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray,
+                 deepest: int, last: int) -> Iterator[dict[str, np.ndarray]]:
+    """The nodes of each level from ``deepest`` up to ``last``, with their log weighted chance and packed cell.
+
+    A cell packs a tag (8 bits), the weight of the node against those below it (8) and the chance of a one (16).
+    ``below``: per node the sum of the log weighted chances of its children; unused at DEPTH.
+    """
+    for depth in range(deepest, last - 1, -1):
+        if depth < deepest:
+            key, back = np.unique((context & ((1 << 8 * depth) - 1)) << 8 | node, return_inverse=True)
+            context, node = key >> 8, key & 255
+            zeros, ones, below = (np.bincount(back, x, len(key)) for x in (zeros, ones, weighted))
+        estimate = kt_log_chance(zeros, ones)
+        weighted = estimate if depth == DEPTH else np.logaddexp(estimate, below) - log(2)
+        share = np.exp(estimate - weighted) * (1 if depth == DEPTH else 0.5)
+        one = np.clip((ones + 0.5) / (zeros + ones + 1) * 65536, 1, 65535).astype(np.int64)
+        cell, tag = _cells(depth, context, node)
+        yield {"cell": cell, "packed": tag << 24 | np.clip(share * 255, 0, 255).round().astype(np.int64) << 16 | one,
+               "n": (zeros + ones).astype(np.int64), "context": context, "node": node, "zeros": zeros, "ones": ones,
+               "weighted": weighted}
+
+
+CELLS = "cell long, packed long, n long"
+NODES = "context long, node long, zeros double, ones double, weighted double"
+
+
 def weighted_tree(grams: DataFrame) -> np.ndarray:
-    """The table of packed cells: tag (8 bits), weight of the node against those below it (8), chance of a one (16)."""
+    """The table of packed cells.
+
+    Contexts that share their last SHARED bytes are weighted in one task; what they leave for the
+    levels above is at most 256^SHARED rows for each of the 255 decisions, weighted by decision.
+    """
     spark = grams.sparkSession
 
-    def level(depth: int) -> tuple:
-        @F.arrow_udf("struct<log_weighted:double,cell:int,packed:long>")
-        def weigh(context: pa.Array, node: pa.Array, zeros: pa.Array, ones: pa.Array, below: pa.Array) -> pa.Array:
-            context, node, a, b, below = (x.to_numpy(zero_copy_only=False) for x in (context, node, zeros, ones, below))
-            estimate = kt_log_chance(a, b)
-            weighted = estimate if depth == DEPTH else np.logaddexp(estimate, below) - log(2)
-            share = np.ones(len(a)) if depth == DEPTH else np.exp(estimate - log(2) - weighted)
-            one = np.clip((b + 0.5) / (a + b + 1) * 65536, 1, 65535).astype(np.int64)
-            cell, tag = _cells(depth, context, node)
-            packed = tag << 24 | np.clip(share * 255, 0, 255).round().astype(np.int64) << 16 | one
-            return pa.StructArray.from_arrays([pa.array(weighted), pa.array(cell.astype(np.int32)), pa.array(packed)],
-                                              ["log_weighted", "cell", "packed"])
-        return weigh
-
-    rows = (grams.withColumn("bit", F.explode(F.array(*[F.lit(i) for i in range(8)])))
-            .select(F.shiftright("gram", 8).alias("context"),
-                    F.expr("(1 << bit) | ((gram & 255) >> (8 - bit))").cast("int").alias("node"),
-                    F.expr("((gram & 255) >> (7 - bit)) & 1").alias("one"), "n")
-            .groupBy("context", "node")
-            .agg(F.sum(F.when(F.col("one") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-                 F.sum(F.when(F.col("one") == 1, F.col("n")).otherwise(0)).alias("ones"),
-                 F.lit(0.0).alias("below")))
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        path = scratch_path(spark, f"context-tree-{depth}")
-        rows.withColumn("w", level(depth)("context", "node", "zeros", "ones", "below")).write.parquet(path)
-        levels.append(spark.read.parquet(path))
-        shorter = F.col("context").bitwiseAND((1 << 8 * max(0, depth - 1)) - 1)
-        rows = (levels[-1].groupBy(shorter.alias("context"), "node")
-                .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
-                     F.sum("w.log_weighted").alias("below")))
-    cells = levels[0]
-    for other in levels[1:]:
-        cells = cells.unionByName(other)
-    kept = (cells.select("w.cell", "w.packed", (F.col("zeros") + F.col("ones")).alias("n"))
-            .groupBy("cell").agg(F.max(F.struct("n", "packed")).alias("best"))
-            .select("cell", F.col("best.packed").alias("packed"))).toArrow()
+    def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "recent", 1 << 17):
+            gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
+            bits = np.arange(8)[:, None]
+            node, one = (1 << bits) | ((gram & 255) >> (8 - bits)), ((gram & 255) >> (7 - bits)) & 1
+            key, back = np.unique((gram >> 8 << 8 | node).ravel(), return_inverse=True)
+            zeros, ones = (np.bincount(back, (n * (one == v)).ravel(), len(key)) for v in (0, 1))
+            for depth, level in zip(range(DEPTH, SHARED - 1, -1),
+                                    weigh_levels(key >> 8, key & 255, zeros, ones, zeros, DEPTH, SHARED)):
+                passed = NODES if depth == SHARED else ""
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(level[c]) if c in CELLS or passed else pa.nulls(len(level["n"]), t)
+                     for c, t in zip(schema.names, schema.types)], schema=schema)
+
+    def upper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "node"):
+            context, node, zeros, ones, weighted = (table[c].to_numpy() for c in schema.names[3:])
+            levels = weigh_levels(context, node, zeros, ones, weighted, SHARED, 0)
+            next(levels)  # these cells are made already
+            for level in levels:
+                yield pa.RecordBatch.from_arrays([pa.array(level[c]) for c in schema.names[:3]], schema.names[:3])
+
+    schema = pa.schema([(c, pa.int64()) for c in ("cell", "packed", "n", "context", "node")]
+                       + [(c, pa.float64()) for c in ("zeros", "ones", "weighted")])
+    path = scratch_path(spark, "context-tree")
+    (grams.repartition("recent").sortWithinPartitions("recent").mapInArrow(lower, f"{CELLS}, {NODES}")
+     .write.parquet(path))
+    nodes = spark.read.schema(f"{CELLS}, {NODES}").parquet(path)
+    top = (nodes.where(F.col("node").isNotNull()).repartition("node").sortWithinPartitions("node")
+           .mapInArrow(upper, CELLS))
+    kept = (nodes.select("cell", "packed", "n").unionByName(top)
+            .groupBy("cell").agg(F.max_by("packed", F.struct("n", "packed")).alias("packed"))
+            .select(F.col("cell").cast("int").alias("cell"), "packed")).toArrow()
     table = np.zeros(1 << CELL_BITS, np.uint32)
     table[kept.column(0).to_numpy()] = kept.column(1).to_numpy()
     return table
@@ -200,7 +230,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     learn = docs.where(training).select(quoted(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text", 1 << 25):
             found = Counter()
             for t in batch.column(0):
                 found.update(words_of(t.as_py()))
@@ -220,7 +250,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, known = Scorer(table.value), frequent.value
-        for batch in batches:
+        for batch in portions(batches, "text"):
             split = [words_of(t.as_py()) for t in batch.column(2)]
             scores = np.zeros(len(split))
             for grams, number in chunks([b" ".join(w) + END for w in split]):
@@ -252,5 +282,6 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                   "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
                   F.lit(total).cast("long").alias("train_tokens"),
                   (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score").alias(into)))
-    same = quoted(id_column).cast("long").eqNullSafe(quoted(key)) & (F.xxhash64(quoted(text)) == quoted(version))
-    return docs.join(result, same, "left").drop(key, version)
+    own = fresh([*docs.columns, into, key, version], "_own")
+    same = quoted(id_column).cast("long").eqNullSafe(quoted(key)) & (quoted(own) == quoted(version))
+    return docs.withColumn(own, F.xxhash64(quoted(text))).join(result, same, "left").drop(key, version, own)

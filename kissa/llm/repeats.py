@@ -27,12 +27,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kissa.llm.columns import fresh, quoted
+from kissa.llm.columns import fresh, portions, quoted, whole_groups
 from kissa.session import scratch_path
 
 SIZE = 50
 ANCHOR = 16
-CHUNK = 1 << 20  # bytes of surroundings whose suffixes are sorted together, if one anchor has no more
+CHUNK = 1 << 20  # bytes of surroundings whose suffixes are sorted together, at least
 
 SPANS = "array<struct<start:int,end:int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -146,67 +146,64 @@ def _shared_anchors(rows: DataFrame) -> DataFrame:
 
 
 def _cut(rows: DataFrame) -> DataFrame:
-    """Per text the places of its shared anchors with the id of their surroundings, and surroundings new to the task."""
+    """Per text the places of its shared anchors with the key of their surroundings, and the surroundings.
+
+    Those stand once for each key and batch, with the least and the greatest id that has them there.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            told, out = set(), []
+        for batch in portions(batches, "text", 1 << 25):
+            told, out = {}, []
             for doc, version, text, shared in zip(*(batch.column(i) for i in range(4))):
                 text, shared = text.as_py().encode("utf-8", "replace"), shared.values.to_numpy()
                 found, at = anchors(text)
                 own = np.isin(found, shared)
-                places, new = [], []
+                places, new, doc = [], [], doc.as_py()
                 for anchor, place in zip(found[own].tolist(), at[own].tolist()):
                     start, around = surroundings(text, place)
                     key = xxhash.xxh3_64_intdigest(around, place - start) - (1 << 63)
                     places.append({"start": start, "size": len(around), "key": key})
-                    if key not in told:
-                        told.add(key)
-                        new.append({"key": key, "anchor": anchor, "around": around})
-                out.append({"doc": doc.as_py(), "version": version.as_py(), "places": places, "new": new})
+                    if key in told:
+                        told[key]["first"] = min(told[key]["first"], doc)
+                        told[key]["last"] = max(told[key]["last"], doc)
+                    else:
+                        told[key] = {"key": key, "anchor": anchor, "first": doc, "last": doc, "around": around}
+                        new.append(told[key])
+                out.append({"doc": doc, "version": version.as_py(), "places": places, "new": new})
             yield pa.RecordBatch.from_pylist(out, schema)
     schema = pa.schema([
         ("doc", pa.int64()), ("version", pa.int64()),
         ("places", pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32()), ("key", pa.int64())]))),
-        ("new", pa.list_(pa.struct([("key", pa.int64()), ("anchor", pa.int64()), ("around", pa.binary())])))])
+        ("new", pa.list_(pa.struct([("key", pa.int64()), ("anchor", pa.int64()), ("first", pa.int64()), ("last", pa.int64()),
+                                   ("around", pa.binary())])))])
     return rows.mapInArrow(cut, "doc long, version long, places array<struct<start:int,size:int,key:long>>, "
-                                "new array<struct<key:long,anchor:long,around:binary>>")
+                                "new array<struct<key:long,anchor:long,first:long,last:long,around:binary>>")
 
 
-def _repeats(pieces: DataFrame) -> DataFrame:
-    """(``key``, ``spans``): what surroundings share with others of their anchor that a smaller id holds."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rest = table if rest is None else pa.concat_tables([rest, table])
-            if rest.column("around").nbytes >= CHUNK:
-                anchor = rest.column("anchor").to_numpy()
-                whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
-                if whole:
-                    yield from found(rest.slice(0, whole))
-                    rest = rest.slice(whole)
-        if rest is not None and len(rest):
-            yield from found(rest)
+def _verdicts(pieces: DataFrame) -> DataFrame:
+    """(``key``, ``first``, ``spans``): the least id that has the surroundings, and what it has to give up of them.
 
-    def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        anchor = table.column("anchor").to_numpy()
-        cuts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-        size = np.diff(np.r_[cuts, len(anchor)])
-        table = table.take(np.flatnonzero(np.repeat(size, size) > 1))
-        keys, holders, around = (table.column(c) for c in ("key", "doc", "around"))
-        at, sizes = 0, np.cumsum([0, *(len(a.as_py()) for a in around)])
-        while at < len(table):  # repeats may be found between anchors as well; that does no harm
-            end = max(at + 1, int(np.searchsorted(sizes, sizes[at] + CHUNK)))
-            last = table.column("anchor")[min(end, len(table)) - 1].as_py()
-            end = int(np.searchsorted(table.column("anchor").to_numpy(), last, side="right"))
-            spans = shared_spans(around.slice(at, end - at).to_pylist(), holders.slice(at, end - at).to_numpy())
-            rows = [(k, [{"start": a, "end": b} for a, b in s]) for k, s in zip(keys.slice(at, end - at).to_pylist(), spans)
-                    if s]
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int64()),
-                                              pa.array([s for _, s in rows], _SPANS)], ["key", "spans"])
-            at = end
-    return (pieces.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "key", "doc", "around")
-            .mapInArrow(scan, f"key long, spans {SPANS}"))
+    Surroundings that a single id has and keeps are left out.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "anchor", CHUNK // SIZE):
+            key, anchor = table["key"].to_numpy(), table["anchor"].to_numpy()
+            own = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (anchor[1:] != anchor[:-1])])
+            first = np.minimum.reduceat(table["first"].to_numpy(), own)
+            last = np.maximum.reduceat(table["last"].to_numpy(), own)
+            key, anchor, around = key[own], anchor[own], table["around"].take(own)
+            begins = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+            size = np.diff(np.r_[begins, len(anchor)])
+            spans: list[list] = [[] for _ in own]
+            # Only surroundings that share an anchor with different ones can repeat in part.
+            several = np.flatnonzero(np.repeat(size, size) > 1)
+            if len(several):
+                for i, found in zip(several, shared_spans(around.take(several).to_pylist(), first[several])):
+                    spans[i] = [{"start": a, "end": b} for a, b in found]
+            told = [i for i, s in enumerate(spans) if s or first[i] < last[i]]
+            yield pa.RecordBatch.from_arrays([pa.array(key[told]), pa.array(first[told]),
+                                              pa.array([spans[i] for i in told], _SPANS)], ["key", "first", "spans"])
+    return (pieces.repartition("anchor").sortWithinPartitions("anchor", "key")
+            .mapInArrow(scan, f"key long, first long, spans {SPANS}"))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", into: str = "kept") -> DataFrame:
@@ -221,19 +218,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
          .select("doc", "version", "text", "anchors")).write.parquet(path)
     cut = spark.read.parquet(path)
     places = cut.select("doc", "version", F.explode("places").alias("place")).select("doc", "version", "place.*")
-    first = places.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    pieces = (cut.select(F.explode("new").alias("new")).select("new.*").groupBy("key")
-              .agg(F.first("anchor").alias("anchor"), F.first("around").alias("around"))
-              .join(first.select("key", F.col("first").alias("doc")), "key"))
-    path = scratch_path(spark, "repeat-spans")
-    _repeats(pieces).write.parquet(path)
-    found = spark.read.schema(f"key long, spans {SPANS}").parquet(path)
-    verdict = first.join(found, "key", "left").where((F.col("first") < F.col("last")) | F.col("spans").isNotNull())
+    path = scratch_path(spark, "repeat-verdicts")
+    _verdicts(cut.select(F.explode("new").alias("new")).select("new.*")).write.parquet(path)
+    verdict = spark.read.schema(f"key long, first long, spans {SPANS}").parquet(path)
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
     gone = (places.join(verdict, "key")
             .select("doc", "version", "start", F.when(F.col("doc") > F.col("first"), whole)
                     .otherwise(F.col("spans")).alias("spans"))
-            .where(F.col("spans").isNotNull())
+            .where(F.size("spans") > 0)
             .select("doc", "version", F.transform("spans", lambda s: F.struct(
                 (F.col("start") + s["start"]).alias("start"), (F.col("start") + s["end"]).alias("end"))).alias("spans"))
             .groupBy("doc", "version").agg(F.flatten(F.collect_list("spans")).alias("spans")))

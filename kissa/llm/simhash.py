@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kissa.llm.columns import fresh, quoted
+from kissa.llm.columns import fresh, quoted, whole_groups
 from kissa.plans.identity import components
 from kissa.session import scratch_path
 
@@ -166,21 +166,11 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
                      "fingerprint"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, prints = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            cell = np.r_[cell, batch.column(0).to_numpy(zero_copy_only=False)]
-            prints = np.r_[prints, batch.column(1).to_numpy(zero_copy_only=False)]
-            whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0  # the last cell may go on
-            if whole:
-                yield from linked(cell[:whole], prints[:whole])
-                cell, prints = cell[whole:], prints[whole:]
-        if len(cell):
-            yield from linked(cell, prints)
-
-    def linked(cell: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
-        to = link_cells(cell, prints.view(np.uint64), radius)
-        moved = np.flatnonzero(to != np.arange(len(to)))
-        yield pa.RecordBatch.from_arrays([pa.array(prints[moved]), pa.array(prints[to[moved]])], ["u", "v"])
+        for table in whole_groups(batches, "cell"):
+            cell, prints = table["cell"].to_numpy(), table["fingerprint"].to_numpy()
+            to = link_cells(cell, prints.view(np.uint64), radius)
+            moved = np.flatnonzero(to != np.arange(len(to)))
+            yield pa.RecordBatch.from_arrays([pa.array(prints[moved]), pa.array(prints[to[moved]])], ["u", "v"])
 
     return (cells.repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(link, "u long, v long").distinct())
