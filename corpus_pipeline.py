@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kissa.llm.columns import fresh, quoted
+from kissa.llm.columns import fresh, quoted, where_computed
 from kissa.llm.contamination import is_contaminated, match_benchmark
 from kissa.llm.line_runs import drop_repeated_lines
 from kissa.llm.quality import keep_good
@@ -41,7 +41,7 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Documents that do not reproduce benchmark items."""
     found = fresh(docs, "_benchmark")
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return match_benchmark(docs, benchmark, into=found).where(~is_contaminated(quoted(found))).drop(found)
+    return where_computed(match_benchmark(docs, benchmark, into=found), ~is_contaminated(quoted(found))).drop(found)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,6 +37,16 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter by computed columns without having them computed again inside the filter.
+
+    The optimizer moves a filter below the columns that it reads and repeats their
+    expressions there. It does not do so across a column that is not deterministic.
+    """
+    row = fresh(df, "_row")
+    return df.withColumn(row, F.monotonically_increasing_id()).where((F.col(row) >= 0) & condition).drop(row)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for null."""
     return F.coalesce(F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)), F.array().cast("array<string>"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kissa.llm.columns import SPACE, fresh, quoted, words_of
+from kissa.llm.columns import SPACE, fresh, quoted, where_computed, words_of
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = [
@@ -109,4 +109,4 @@ def verdict(measured: Column, rules: list[Rule] = RULES) -> Column:
 def keep_good(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
     """The documents that pass every rule, with their columns unchanged."""
     into = fresh(docs, "_quality")
-    return measures(docs, text, into).where(verdict(quoted(into), rules)).drop(into)
+    return where_computed(measures(docs, text, into), verdict(quoted(into), rules)).drop(into)
