@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kissa.llm import chat, columns, contamination, line_runs, page_text, quality, repeats, simhash, url_rules, word_bpe
-from kissa.llm.context_tree import score_texts
+from kissa.llm.context_tree import Scorer, gram_counts, score_texts, weighted_tree
 from tests.llm import plain
 
 PASSAGE = "A passage of some length that several of the documents have in common, word for word, to the end."
@@ -176,14 +176,21 @@ def test_main_text_leaves_out_the_site(spark):
 
 
 def test_context_trees_beat_word_counts_on_held_out_texts(spark):
-    # Held-out words are mostly new, but of known syllables.
-    rng = random.Random(5)
-    word = lambda: "".join(rng.choices(["the", "ing", "ra", "mo", "st"], k=rng.randint(4, 7)))
-    rows = [(i, " ".join(word() for _ in range(60))) for i in range(300)] + [(300, None), (301, "")]
-    got = [r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 != 0).collect()]
-    held = [r.lm for r in got if r.doc_id % 10 == 0]
-    assert len(got) == len(rows) and sum(x.score for x in held) > sum(x.base_score for x in held)
-    assert all(x.n_tokens >= x.n_known and x.score < 0 for x in held)
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
+    odd = spark.createDataFrame([(-10, None), (-20, "")], "doc_id long, text string")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    got = score_texts(docs.unionByName(odd), ~held_out).select("doc_id", held_out.alias("held"), "lm.*").collect()
+    held = [r for r in got if r.held]
+    assert len(got) == docs.count() + 2 and all(r.n_tokens == 1 for r in got if r.doc_id < 0)
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_chances_of_all_bytes_sum_to_one(spark):
+    texts = spark.createDataFrame([("the cat and the hat",), ("that then",), (None,)], "text string")
+    score = Scorer(weighted_tree(gram_counts(texts)))
+    for context in (b"\n\n\n\n\n", b"d the", b" new "):
+        grams = (int.from_bytes(context) << 8) + np.arange(256)
+        assert abs((10.0 ** score(grams)).sum() - 1) < 1e-4
 
 
 def test_fresh_names_avoid_every_column():
