@@ -22,7 +22,7 @@ from kissa.plans import analytics, audits, close, events, forecast, identity, ma
 from kissa.plans import prediction, profiles, refresh, reports, sheets
 from kissa.session import ensure_checkpoint_dir, scratch_path
 from kissa.sources.feeds import Feeds
-from kissa.sources.published import read_published
+from kissa.sources.published import new_run_id, publish, read_published
 
 
 class Workspace:
@@ -323,16 +323,27 @@ def store_report_export(spark, root, start: str | None = None):
 
 
 # Period close
+def _period(ws: Workspace, start: str | None, end: str | None) -> close.Period:
+    """The given months, or the default period when neither is given."""
+    if start is None and end is None:
+        return ws.default_period()
+    if start is None or end is None:
+        raise ValueError("a period needs both its first and its last month")
+    return close.Period.from_yyyymm(start, end)
+
+
 def pending_by_store(spark, root, start: str | None = None, end: str | None = None):
     ws = _ws(spark, root)
-    period = close.Period.from_yyyymm(start, end) if start and end else ws.default_period()
-    return close.pending_by_store(ws.meetup_table, period)
+    return close.pending_by_store(ws.meetup_table, _period(ws, start, end))
 
 
 def period_close_status(spark, root, start: str | None = None, end: str | None = None):
     ws = _ws(spark, root)
-    period = close.Period.from_yyyymm(start, end) if start and end else ws.default_period()
-    return close.period_close_status(ws.order_table, ws.meetup_table, ws.views_table, period)
+    period, root, run = _period(ws, start, end), scratch_path(spark, "period-close"), new_run_id()
+    tables = {"order": ws.order_table, "meetup": ws.meetup_table, "mcs": ws.views_table}
+    for name, table in tables.items():
+        publish(table, root, name, run)
+    return close.period_close_status(*[read_published(spark, root, name) for name in tables], period)
 
 
 # Cross-feed analyses

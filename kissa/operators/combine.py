@@ -21,13 +21,3 @@ def merge_on_keys(frames: list[DataFrame], keys: list[str]) -> DataFrame:
         value_cols += [c for c in frame.columns if c not in keys and c not in value_cols]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in value_cols])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows; otherwise leave the join shuffled.
-
-    The row count is measured (one small job on a dimension-sized input), so
-    a side that grows past the bound falls back to a shuffled join instead of
-    overwhelming executors.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -5,40 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A store table above this many rows is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 class StoreDim:
-    """Store names and codes, checked small before it is broadcast.
-
-    The table is a fixed dimension of a few dozen rows, but its size is
-    measured once rather than assumed; past the limit lookups fall back to a
-    shuffled join.
-    """
+    """Store names and codes. Spark broadcasts the table or not by its measured size."""
 
-    def __init__(self, stores: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, stores: DataFrame):
         self.df = stores.select("store", "store_code")
-        self.small = self.df.limit(row_limit + 1).count() <= row_limit
-
-    def _side(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
 
     def code_of(self, df: DataFrame, name_col: str = "store", out: str = "store_code") -> DataFrame:
         """Add ``out``: the code whose name equals ``name_col`` exactly, else null."""
-        dim = self._side(self.df.select(F.col("store").alias("_dim_name"),
-                                        F.col("store_code").alias(out)))
+        dim = self.df.select(F.col("store").alias("_dim_name"), F.col("store_code").alias(out))
         return df.join(dim, df[name_col] == dim["_dim_name"], "left").drop("_dim_name")
 
     def name_of(self, df: DataFrame, code_col: str = "store_code", out: str = "store") -> DataFrame:
         """Add ``out``: the canonical name of ``code_col``, else null."""
-        dim = self._side(self.df.select(F.col("store_code").alias("_dim_code"),
-                                        F.col("store").alias(out)))
+        dim = self.df.select(F.col("store_code").alias("_dim_code"), F.col("store").alias(out))
         return df.join(dim, df[code_col] == dim["_dim_code"], "left").drop("_dim_code")
 
     def unmapped(self, df: DataFrame, name_col: str = "store") -> DataFrame:
         """Distinct non-null names with no exact match in the dimension."""
-        dim = self._side(self.df.select(F.col("store").alias("_dim_name")))
+        dim = self.df.select(F.col("store").alias("_dim_name"))
         names = df.select(F.col(name_col).alias("store")).where(F.col("store").isNotNull()).distinct()
         return names.join(dim, names["store"] == dim["_dim_name"], "left_anti")
 

@@ -1,11 +1,13 @@
 """Daily person-day forecast per in-scope store for the coming weeks.
 
 The forecast of a day blends two estimates: the store's mean person-days on
-the same weekday over the recent history window (days without orders count
-as zero), and the day's person-day target scaled by how much of its targets
-the store reached over that window.  Without a target only the weekday mean
-is used.  Everything is an aggregation over (store, day) rows, so its size
-is stores x days whatever the order volume.
+the same weekday, and the day's person-day target scaled by how much of its
+targets the store has reached. Both means run over the whole order history, with a
+day's weight halved every ``HALF_LIFE`` days of age (days without orders count as
+zero). Before the weekday mean is taken, each day is divided by its month's
+seasonal factor, and the forecast is multiplied by that of its own month.
+Without a target only the weekday mean is used. Everything is an aggregation over
+(store, day) rows, so its size is stores x days whatever the order volume.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from kissa.operators.stores import StoreDim, in_mart_scope
 
-HISTORY_DAYS = 56
+HALF_LIFE = 14
+SEASON_PRIOR = 30  # days of average level that each month's factor starts from
 HORIZON_DAYS = 28
 
 
@@ -27,9 +30,9 @@ def _calendar(stores: StoreDim, first: date, last: date) -> DataFrame:
 
 
 def visit_forecast(daily_visits: DataFrame, goals: DataFrame, stores: StoreDim, last_day: date,
-                   history_days: int = HISTORY_DAYS, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+                   horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """(store_code, date, forecast_du, du_goal) for the ``horizon_days`` after ``last_day``."""
-    first = last_day - timedelta(days=history_days - 1)
+    first = daily_visits.agg(F.min("date")).first()[0] or last_day
     day_goal = (goals.where(in_mart_scope("store_code"))
                 .groupBy(F.col("target_day").alias("date"), "store_code")
                 .agg(F.sum("DU_goal").alias("du_goal")))
@@ -38,17 +41,28 @@ def visit_forecast(daily_visits: DataFrame, goals: DataFrame, stores: StoreDim,
                      how="left")
                .join(day_goal, on=["date", "store_code"], how="left")
                .withColumn("visit_du", F.coalesce("visit_du", F.lit(0))))
-    weekday = (history.groupBy("store_code", F.dayofweek("date").alias("wd"))
-               .agg(F.avg("visit_du").alias("weekday_mean")))
-    attainment = (history.where(F.col("du_goal") > 0).groupBy("store_code")
-                  .agg((F.sum("visit_du") / F.sum("du_goal")).alias("attainment")))
+    month = F.month("date").alias("month")
+    level = history.groupBy("store_code").agg(F.avg("visit_du").alias("level"))
+    usual = SEASON_PRIOR * F.col("level")
+    season = (history.groupBy("store_code", month)
+              .agg(F.sum("visit_du").alias("total"), F.count(F.lit(1)).alias("days")).join(level, "store_code")
+              .select("store_code", "month", F.coalesce(F.try_divide(
+                  F.col("total") + usual, (F.col("days") + SEASON_PRIOR) * F.col("level")), F.lit(1.0)).alias("factor")))
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last_day), "date") / HALF_LIFE)
+    weighted = history.withColumns({"month": F.month("date"), "weight": weight}).join(season, ["store_code", "month"])
+    weekday = (weighted.groupBy("store_code", F.dayofweek("date").alias("wd"))
+               .agg((F.sum(F.col("weight") * F.col("visit_du") / F.col("factor")) / F.sum("weight")).alias("weekday_mean")))
+    attainment = (weighted.where(F.col("du_goal") > 0).groupBy("store_code")
+                  .agg((F.sum(F.col("weight") * F.col("visit_du")) / F.sum(F.col("weight") * F.col("du_goal")))
+                       .alias("attainment")))
     future = (_calendar(stores, last_day + timedelta(days=1), last_day + timedelta(days=horizon_days))
-              .withColumn("wd", F.dayofweek("date"))
+              .withColumns({"wd": F.dayofweek("date"), "month": F.month("date")})
               .join(weekday, on=["store_code", "wd"], how="left")
+              .join(season, on=["store_code", "month"], how="left")
               .join(attainment, on="store_code", how="left")
               .join(day_goal, on=["date", "store_code"], how="left"))
     by_target = F.col("du_goal") * F.col("attainment")
-    mean = F.coalesce(F.col("weekday_mean"), F.lit(0.0))
+    mean = F.coalesce(F.col("weekday_mean") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
     forecast = F.when(by_target.isNotNull(), (mean + by_target) / 2).otherwise(mean)
     return future.select("store_code", "date", forecast.cast("double").alias("forecast_du"),
                          F.col("du_goal").cast("double").alias("du_goal"))

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from kissa.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -39,22 +37,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.where(F.col("u") != F.col("v")).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) for every node of an undirected edge list (u, v) of strings.
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of an undirected edge list (u, v).
 
     The component id is the smallest node of the component.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = _small_star(_large_star(current)).checkpoint()
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return (nodes.join(labels, on="node", how="left")

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kissa.plans import marts, profiles, reports
@@ -109,7 +110,7 @@ def full_refresh(ws, out_root: str, publish_event: bool = False, as_of: date | N
         try:
             df = builders[name]()
             if name == "event" and not publish_event:
-                rows = df.count()
+                rows = compute_all(df)
                 status = "built"
             else:
                 rows = publish(df, out_root, name, result.run_id)
@@ -118,7 +119,7 @@ def full_refresh(ws, out_root: str, publish_event: bool = False, as_of: date | N
             result.rows.append((name, status, rows))
         except Exception as exc:
             result.rows.append((name, "failed", None))
-            result.errors[name] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            result.errors[name] = _reason(exc)
     result.unmapped = _report_unmapped(ws)
     if export_root is not None and "report_new" in ws.built:
         try:
@@ -126,17 +127,26 @@ def full_refresh(ws, out_root: str, publish_event: bool = False, as_of: date | N
                                                  ws.feeds.form_items, export_start)
             write_per_store(export, export_root)
         except Exception as exc:
-            result.errors["store_report"] = str(exc).splitlines()[0]
+            result.errors["store_report"] = _reason(exc)
     return result
 
 
+def compute_all(df: DataFrame) -> int:
+    """Compute every column of every row, so that strict checks take effect, and count the rows."""
+    return df.agg(F.count(F.lit(1)), F.max(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))).first()[0]
+
+
+def _reason(exc: Exception) -> str:
+    return next(iter(str(exc).splitlines()), "") or type(exc).__name__
+
+
 def _report_unmapped(ws) -> dict[str, list[str]]:
     """Distinct store names per feed that found no store code, logged as warnings."""
     from kissa.jobs import unmapped_store_audit
     try:
         rows = unmapped_store_audit(ws.spark, ws.root).collect()
     except Exception as exc:
-        log.warning("unmapped store check failed: %s", str(exc).splitlines()[0] if str(exc) else exc)
+        log.warning("unmapped store check failed: %s", _reason(exc))
         return {}
     found: dict[str, list[str]] = {}
     for row in rows:
@@ -164,6 +174,6 @@ def preview_snapshot(ws, out_root: str, as_of: date | None = None) -> list[tuple
             rows = publish(df, out_root, name, new_run_id())
             ws.built[name] = df
             out.append((name, rows, len(df.columns)))
-        except Exception:
-            continue
+        except Exception as exc:
+            log.warning("preview leaves out %s: %s", name, _reason(exc))
     return out

@@ -16,7 +16,7 @@ from kissa.functions.datetime import (month_date, parse_ymd_hm, render_datetime,
                                       utc_text_to_local)
 from kissa.functions.numeric import lenient_long, strict_long, truncating_long
 from kissa.functions.text import first_digits, remove_spaces
-from kissa.operators.combine import broadcast_if_small, merge_on_keys
+from kissa.operators.combine import merge_on_keys
 from kissa.operators.stores import StoreDim
 
 # Titles of the common questions and the column each becomes.
@@ -111,11 +111,12 @@ def shift_reports_wide(responses: DataFrame, items: DataFrame, stores: StoreDim,
 
     Counts go through a truncating cast, so ``12.7`` is 12; a missing or
     non-numeric staff number or count fails the job (with ``strict=False``,
-    as audits need, it is null instead).  Invitations that are not numbers
+    as audits need, it is null instead).  Reports without a shift start are dropped
+    before that check (kept with ``strict=False``).  Invitations that are not numbers
     are 0.  Submission times are converted from UTC to local time.
     """
     def count(col: str, what: str):
-        return strict_long(col, what) if strict else truncating_long(col)
+        return F.when(F.col("_start").isNotNull(), strict_long(col, what)) if strict else truncating_long(col)
 
     ids = common_questions(items)
     a = F.col("answers")
@@ -126,11 +127,14 @@ def shift_reports_wide(responses: DataFrame, items: DataFrame, stores: StoreDim,
           ("store", "staff_number", "staff_name", "shift_in", "customer_count", "target_count",
            "non_announcement", "invitation")])
     df = stores.code_of(df.withColumnRenamed("_store", "store"), "store")
+    df = df.withColumn("_start", complete_shift_time(F.col("_shift_in"), F.col("_submitted")))
+    if strict:
+        df = df.where(F.col("_start").isNotNull())
     return df.select(
         "responseId", "_submitted", "store_code", "store",
         count("_staff_number", "staff number").alias("staff_number"),
         remove_spaces("_staff_name").alias("staff_name"),
-        complete_shift_time(F.col("_shift_in"), F.col("_submitted")).alias("shift-in_at"),
+        F.col("_start").alias("shift-in_at"),
         count("_customer_count", "customer count").alias("customer_count"),
         count("_target_count", "target count").alias("target_count"),
         count("_non_announcement", "non-announcement count").alias("non-announcement"),
@@ -207,7 +211,7 @@ def store_report_export(reports: DataFrame, responses: DataFrame, items: DataFra
                        .join(answered, on="question_id", how="left_semi")
                        .select(F.col("section").alias("store_code"), "question_id",
                                F.col("title").alias("header")))
-    slots = kept.select("store_code", "responseId").join(broadcast_if_small(store_questions), on="store_code")
+    slots = kept.select("store_code", "responseId").join(store_questions, on="store_code")
     per_store = (slots.join(answers, on=["responseId", "question_id"], how="left")
                  .select("store_code", "responseId", "header", "question_id", "value"))
     return common.unionByName(per_store)

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from kissa.jobs import Workspace
+from kissa.operators.stores import StoreDim
 from kissa.plans import forecast, prediction
 
 
@@ -46,3 +47,17 @@ def test_forecast_beats_last_week(spark, sf001):
     future = forecast.visit_forecast(ws.daily_visits, ws.daily_goal_table, ws.stores, ws.latest_day)
     days = {r.date for r in future.select("date").distinct().collect()}
     assert len(days) == forecast.HORIZON_DAYS and min(days) == ws.latest_day + dt.timedelta(days=1)
+
+
+def test_old_seasons_change_the_forecast(spark):
+    stores = StoreDim(spark.createDataFrame([("A", 7)], "store string, store_code long"))
+    goals = spark.createDataFrame([], "target_day date, store_code long, DU_goal long")
+    last = dt.date(2025, 6, 30)
+    days = [last - dt.timedelta(days=i) for i in range(700)]
+
+    def july(visits_in_july: int) -> float:
+        daily = spark.createDataFrame([(d, 7, visits_in_july if d.month == 7 else 10) for d in days],
+                                      "date date, store_code long, visit_du long")
+        return forecast.visit_forecast(daily, goals, stores, last).agg({"forecast_du": "avg"}).first()[0]
+
+    assert july(40) > 1.5 * july(10) and abs(july(10) - 10) < 0.01
