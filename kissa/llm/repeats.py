@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,15 +57,27 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return (h[at] >> np.uint64(16)).astype(np.int64), at
 
 
-def surroundings(text: bytes, at: int) -> tuple[int, bytes]:
-    """What runs with the anchor at this position cover, and where it starts."""
-    start = max(0, at - (SIZE - ANCHOR))
-    return start, text[start:at + SIZE]
+def surroundings(text: bytes, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, size and key of what runs with the anchors at these positions cover.
 
+    The key is a hash of the bytes and of the anchor's place in them.
+    """
+    start = np.maximum(at - (SIZE - ANCHOR), 0)
+    size = np.minimum(at + SIZE, len(text)) - start
+    words = np.ndarray(max(0, len(text) - 7), "<u8", text, strides=(1,))  # the eight bytes from each position on
+    key = (size << 8 | (at - start)).astype(np.uint64)
+    for i in range(0, 2 * SIZE - ANCHOR, 8):
+        key = (key ^ words[start + np.minimum(i, size - 8)]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(29)
+    return start, size, (key * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+
+
+def maximal_repeats(pieces: list[bytes], least: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
+    """Each string of at least ``least`` bytes that repeats and that no longer string repeats as often.
 
-def maximal_repeats(pieces: list[bytes], least: int = SIZE) -> Iterator[tuple[int, np.ndarray]]:
-    """(length, starts in the joined pieces) of each string of at least ``least`` bytes that repeats and
-    that no longer string repeats as often. Strings do not cross pieces."""
+    Returns the sorted suffixes, as starts in the joined pieces, and a row (length, first, end) per repeat: it
+    stands at the starts from first up to end. Strings do not cross pieces.
+    """
     data = np.frombuffer(b"".join(pieces) + bytes(8), np.uint8)
     sizes = np.array([len(p) for p in pieces])
     begins = np.cumsum(sizes) - sizes
@@ -74,7 +85,7 @@ def maximal_repeats(pieces: list[bytes], least: int = SIZE) -> Iterator[tuple[in
     start = np.repeat(begins, fit) + np.arange(fit.sum()) - np.repeat(np.cumsum(fit) - fit, fit)
     piece = np.repeat(np.arange(len(pieces)), fit)
     if not len(start):
-        return
+        return start, np.empty((0, 3), np.int64)
     # Suffixes whose first bytes stand alone can't repeat; a hash sets them aside before the sort.
     word, step = data.astype(np.uint64), 1
     while step < 8:
@@ -87,45 +98,57 @@ def maximal_repeats(pieces: list[bytes], least: int = SIZE) -> Iterator[tuple[in
     again = np.flatnonzero(count[back] > 1)
     start, piece = start[again], piece[again]
     if not len(start):
-        return
+        return start, np.empty((0, 3), np.int64)
     room = begins[piece] + sizes[piece] - start
     width = int(room.max())
-    reach = np.arange(width)
-    suffix = np.where(reach < room[:, None], data[np.minimum(start[:, None] + reach, len(data) - 1)], 0).astype(np.uint8)
-    order = np.argsort(np.ascontiguousarray(suffix).view(f"S{width}").ravel(), kind="stable")
+    suffix = np.lib.stride_tricks.sliding_window_view(np.r_[data, np.zeros(width, np.uint8)], width)[start]
+    suffix *= np.arange(width) < room[:, None]
+    order = np.argsort(suffix.view(f"S{width}").ravel(), kind="stable")
     start, room, suffix = start[order], room[order], suffix[order]
     differs = suffix[1:] != suffix[:-1]
     common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
     common = np.minimum(common, np.minimum(room[1:], room[:-1]))
     # The byte before each suffix; at a piece's start nothing is known, which counts as different.
     before = np.where(np.isin(start, begins), -1 - np.arange(len(start)), data[start - 1].astype(np.int64))
-    changes = np.r_[0, np.cumsum(before[1:] != before[:-1])]
-    stack: list[tuple[int, int]] = []  # (common prefix, first suffix) of the intervals that are open
-    for i, prefix in enumerate([*common.tolist(), 0]):
+    changes = np.r_[0, np.cumsum(before[1:] != before[:-1])].tolist()
+    common = np.r_[np.where(common < least, 0, common), 0]
+    turns = np.flatnonzero(np.diff(common, prepend=0))  # in between, no interval opens or closes
+    stack, found = [(0, 0)], []  # (common prefix, first suffix) of the intervals that are open
+    for i, prefix in zip(turns.tolist(), common[turns].tolist()):
         first = i
-        while stack and stack[-1][0] > prefix:
+        while stack[-1][0] > prefix:
             length, first = stack.pop()
             if changes[i] > changes[first]:
-                yield length, start[first:i + 1]
-        if prefix >= least and (not stack or stack[-1][0] < prefix):
+                found.append((length, first, i + 1))
+        if stack[-1][0] < prefix:
             stack.append((prefix, first))
+    return start, np.array(found, np.int64).reshape(-1, 3)
 
 
-def shared_spans(pieces: list[bytes], holders: np.ndarray) -> list[list[tuple[int, int]]]:
-    """Per piece the stretches that repeats share with a piece of a smaller holder."""
+def shared_spans(pieces: list[bytes], holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(piece, start, end) of the stretches that repeats share with a piece of a smaller holder."""
     sizes = np.array([len(p) for p in pieces])
     begins = np.cumsum(sizes) - sizes
-    holder = np.repeat(holders, sizes)
-    change = np.zeros(int(sizes.sum()) + 1, np.int32)
-    for length, starts in maximal_repeats(pieces):
-        own = holder[starts]
-        later = starts[own > own.min()]
-        np.add.at(change, later, 1)
-        np.add.at(change, later + length, -1)
+    starts, repeats = maximal_repeats(pieces)
+    length, first, end = repeats.T
+    # All occurrences of all repeats: an interval is at most 2 * SIZE - ANCHOR deep in others.
+    count = end - first
+    at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+    start, length = starts[at], np.repeat(length, count)
+    holder = np.repeat(holders, sizes)[start]
+    least = np.minimum.reduceat(holder, np.cumsum(count) - count) if len(count) else holder
+    later = holder > np.repeat(least, count)
+    total = int(sizes.sum()) + 1
+    change = np.bincount(start[later], minlength=total) - np.bincount((start + length)[later], minlength=total)
     covered = np.cumsum(change[:-1]) > 0
-    if not covered.any():
-        return [[] for _ in pieces]
-    return [spans_of(covered[b:b + n]) for b, n in zip(begins, sizes)]
+    # A stretch begins and ends within its piece.
+    opens = covered & ~np.r_[False, covered[:-1]]
+    opens[begins] = covered[begins]
+    closes = covered & ~np.r_[covered[1:], False]
+    closes[begins + sizes - 1] = covered[begins + sizes - 1]
+    opens, closes = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    piece = np.searchsorted(begins, opens, side="right") - 1
+    return piece, opens - begins[piece], closes - begins[piece]
 
 
 def spans_of(covered: np.ndarray) -> list[tuple[int, int]]:
@@ -145,6 +168,12 @@ def _shared_anchors(rows: DataFrame) -> DataFrame:
             .where("shared").groupBy("doc").agg(F.collect_set("anchor").alias("anchors")))
 
 
+def _lists(counts: np.ndarray | list[int], **fields: np.ndarray | pa.Array) -> pa.Array:
+    """Lists of structs of these lengths, filled in order."""
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()),
+                                    pa.StructArray.from_arrays([pa.array(f) for f in fields.values()], list(fields)))
+
+
 def _cut(rows: DataFrame) -> DataFrame:
     """Per text the places of its shared anchors with the key of their surroundings, and the surroundings.
 
@@ -152,29 +181,30 @@ def _cut(rows: DataFrame) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text", 1 << 25):
-            told, out = {}, []
-            for doc, version, text, shared in zip(*(batch.column(i) for i in range(4))):
-                text, shared = text.as_py().encode("utf-8", "replace"), shared.values.to_numpy()
+            texts = [t.as_py().encode("utf-8", "replace") for t in batch["text"]]
+            columns = []
+            for text, shared in zip(texts, batch["anchors"]):
                 found, at = anchors(text)
-                own = np.isin(found, shared)
-                places, new, doc = [], [], doc.as_py()
-                for anchor, place in zip(found[own].tolist(), at[own].tolist()):
-                    start, around = surroundings(text, place)
-                    key = xxhash.xxh3_64_intdigest(around, place - start) - (1 << 63)
-                    places.append({"start": start, "size": len(around), "key": key})
-                    if key in told:
-                        told[key]["first"] = min(told[key]["first"], doc)
-                        told[key]["last"] = max(told[key]["last"], doc)
-                    else:
-                        told[key] = {"key": key, "anchor": anchor, "first": doc, "last": doc, "around": around}
-                        new.append(told[key])
-                out.append({"doc": doc, "version": version.as_py(), "places": places, "new": new})
-            yield pa.RecordBatch.from_pylist(out, schema)
-    schema = pa.schema([
-        ("doc", pa.int64()), ("version", pa.int64()),
-        ("places", pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32()), ("key", pa.int64())]))),
-        ("new", pa.list_(pa.struct([("key", pa.int64()), ("anchor", pa.int64()), ("first", pa.int64()), ("last", pa.int64()),
-                                   ("around", pa.binary())])))])
+                own = np.isin(found, shared.values.to_numpy())
+                columns.append((found[own], *surroundings(text, at[own])))
+            counts = [len(c[0]) for c in columns]
+            anchor, start, size, key = map(np.concatenate, zip(*columns))
+            row = np.repeat(np.arange(len(texts)), counts)
+            # Each key's surroundings stand in the row that has them first.
+            _, place, back = np.unique(key, return_index=True, return_inverse=True)
+            doc = batch["doc"].to_numpy()
+            first, last = np.full(len(place), doc.max()), np.full(len(place), doc.min())
+            np.minimum.at(first, back, doc[row])
+            np.maximum.at(last, back, doc[row])
+            order = np.argsort(place)
+            place, first, last = place[order], first[order], last[order]
+            around = [texts[r][s:s + n] for r, s, n in zip(row[place].tolist(), start[place].tolist(), size[place].tolist())]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc"], batch["version"],
+                _lists(counts, start=start.astype(np.int32), size=size.astype(np.int32), key=key),
+                _lists(np.bincount(row[place], minlength=len(texts)), key=key[place], anchor=anchor[place],
+                       first=first, last=last, around=pa.array(around, pa.binary()))],
+                ["doc", "version", "places", "new"])
     return rows.mapInArrow(cut, "doc long, version long, places array<struct<start:int,size:int,key:long>>, "
                                 "new array<struct<key:long,anchor:long,first:long,last:long,around:binary>>")
 
@@ -193,15 +223,17 @@ def _verdicts(pieces: DataFrame) -> DataFrame:
             key, anchor, around = key[own], anchor[own], table["around"].take(own)
             begins = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
             size = np.diff(np.r_[begins, len(anchor)])
-            spans: list[list] = [[] for _ in own]
             # Only surroundings that share an anchor with different ones can repeat in part.
             several = np.flatnonzero(np.repeat(size, size) > 1)
+            piece, start, end = np.empty((3, 0), np.int64)
             if len(several):
-                for i, found in zip(several, shared_spans(around.take(several).to_pylist(), first[several])):
-                    spans[i] = [{"start": a, "end": b} for a, b in found]
-            told = [i for i, s in enumerate(spans) if s or first[i] < last[i]]
-            yield pa.RecordBatch.from_arrays([pa.array(key[told]), pa.array(first[told]),
-                                              pa.array([spans[i] for i in told], _SPANS)], ["key", "first", "spans"])
+                piece, start, end = shared_spans(around.take(several).to_pylist(), first[several])
+                piece = several[piece]
+            counts = np.bincount(piece.astype(np.int64), minlength=len(own))
+            told = (counts > 0) | (first < last)  # the others give nothing up and have no copies
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[told]), pa.array(first[told]),
+                 _lists(counts[told], start=start.astype(np.int32), end=end.astype(np.int32))], ["key", "first", "spans"])
     return (pieces.repartition("anchor").sortWithinPartitions("anchor", "key")
             .mapInArrow(scan, f"key long, first long, spans {SPANS}"))
 

@@ -121,10 +121,31 @@ def test_passages_of_earlier_documents_go(docs, rows, empty):
 
 
 def test_maximal_repeats_list_all_occurrences():
-    found = {(n, tuple(sorted(s.tolist()))) for n, s in repeats.maximal_repeats([b"xabcdefghij", b"yabcdefghijz", b"abcdefghq"], 8)}
+    starts, found = repeats.maximal_repeats([b"xabcdefghij", b"yabcdefghijz", b"abcdefghq"], 8)
+    found = {(n, tuple(sorted(starts[a:b].tolist()))) for n, a, b in found.tolist()}
     assert found == {(10, (1, 12)), (8, (1, 12, 23))}
 
 
+def test_shared_spans_equal_a_search_for_every_string():
+    rng = np.random.default_rng(5)
+    for _ in range(20):
+        common = bytes(rng.integers(97, 99, 80, np.uint8))
+        pieces = [bytes(rng.integers(97, 99, 9, np.uint8)) + common[a:a + n] + bytes(rng.integers(97, 99, 5, np.uint8))
+                  for a, n in rng.integers(0, 70, (12, 2))]
+        holders = rng.integers(0, 6, len(pieces))
+        size = repeats.SIZE
+        first = {}
+        for p, h in zip(pieces, holders):
+            for i in range(len(p) - size + 1):
+                first[p[i:i + size]] = min(h, first.get(p[i:i + size], h))
+        want = [{i + k for i in range(len(p) - size + 1) if first[p[i:i + size]] < h for k in range(size)}
+                for p, h in zip(pieces, holders)]
+        got = [set() for _ in pieces]
+        for piece, start, end in zip(*repeats.shared_spans(pieces, holders)):
+            got[piece] |= set(range(start, end))
+        assert got == want
+
+
 def test_tokens_match_the_tokenizer(docs, rows, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], word_bpe.VOCABULARY))
     got = by_id(word_bpe.decode_ids(word_bpe.encode_texts(docs)), "ids", "decoded")
