@@ -4,8 +4,8 @@ A :class:`Workspace` reads the feeds of one folder and builds each shared
 intermediate (the de-duplicated orders, the typed reservations, ...) once,
 so a job that needs several of them plans one scan per feed.  With
 ``stage=True`` the two wide intermediates that feed many jobs are written
-through ``checkpoint()`` to the shared checkpoint folder, which cuts their
-lineage and lets every later job read them instead of recomputing them.
+as Parquet to the shared checkpoint folder: later jobs read only the columns
+they need instead of recomputing them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from kissa.functions.datetime import parse_local_datetime
 from kissa.operators.stores import StoreDim
 from kissa.plans import analytics, audits, close, events, forecast, identity, marts, meetups, orders
 from kissa.plans import prediction, profiles, refresh, reports, sheets
-from kissa.session import ensure_checkpoint_dir, scratch_path
+from kissa.session import scratch_path
 from kissa.sources.feeds import Feeds
 from kissa.sources.published import new_run_id, publish, read_published
 
@@ -38,8 +38,9 @@ class Workspace:
     def _staged(self, df: DataFrame) -> DataFrame:
         if not self.stage:
             return df
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = scratch_path(self.spark, "staged")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def stores(self) -> StoreDim:
@@ -48,7 +49,7 @@ class Workspace:
     # Orders
     @cached_property
     def orders_wide(self) -> DataFrame:
-        return self._staged(orders.order_wide(self.feeds.drink_orders, self.stores))
+        return orders.order_wide(self._staged(orders.distinct_orders(self.feeds.drink_orders, self.stores)))
 
     @cached_property
     def order_table(self) -> DataFrame:
@@ -142,7 +143,7 @@ def _ws(spark: SparkSession, root: str) -> Workspace:
 
 # Published feed tables
 def order_table(spark, root):
-    return _ws(spark, root).order_table
+    return Workspace(spark, root, stage=True).order_table
 
 
 def meetup_table(spark, root):
@@ -175,7 +176,7 @@ def shift_report_table(spark, root):
 
 # Order marts
 def visit_sequence(spark, root):
-    return orders.visit_sequence(_ws(spark, root).orders_wide)
+    return orders.visit_sequence(Workspace(spark, root, stage=True).orders_wide)
 
 
 def daily_visits(spark, root):

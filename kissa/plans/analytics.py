@@ -2,9 +2,9 @@
 
 "Followed within N days" questions are answered without pairing every event
 with every order of the same person: the later feed is first reduced to one
-row per (key, day) holding that day's earliest and latest time, and each
-earlier event probes only the N + 1 days that can hold a match.  The fan-out
-is bounded by the window length, however many rows one person has.
+row per (key, day), and a window over a key's days finds the next day that has
+a row.  It holds at most one row per calendar day, however many rows one
+person has, and no event is copied.
 """
 
 from __future__ import annotations
@@ -21,19 +21,19 @@ def followed_within(events: DataFrame, later: DataFrame, keys: list[str], event_
 
     ``events`` should already be reduced to distinct (keys, time) with a count.
     """
-    per_day = (later.where(F.col(later_time).isNotNull())
-               .groupBy(*keys, F.to_date(later_time).alias("_day"))
-               .agg(F.min(later_time).alias("_first"), F.max(later_time).alias("_last")))
-    probes = events.withColumn("_off", F.explode(F.sequence(F.lit(0), F.lit(days)))).withColumn(
-        "_day", F.date_add(F.to_date(event_time), F.col("_off")))
+    if days < 1:
+        raise ValueError("days must be at least 1")
     t = F.col(event_time)
-    limit = t + F.make_interval(days=F.lit(days))
-    hit = (((F.col("_off") == 0) & (F.col("_last") > t))
-           | ((F.col("_off") > 0) & (F.col("_off") < days))
-           | ((F.col("_off") == days) & (F.col("_first") <= limit)))
-    joined = probes.join(per_day, on=[*keys, "_day"], how="left").withColumn(
-        "_hit", F.coalesce(F.col("_first").isNotNull() & hit, F.lit(False)))
-    return joined.groupBy(*events.columns).agg(F.bool_or("_hit").alias("followed"))
+    event_days = events.select(*keys, F.to_date(t).alias("_day")).distinct()
+    per_day = (later.where(F.col(later_time).isNotNull())
+               .select(*keys, F.to_date(later_time).alias("_day"), F.col(later_time).alias("_at"))
+               .unionByName(event_days, allowMissingColumns=True)
+               .groupBy(*keys, "_day").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last")))
+    after = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    around = per_day.select(*keys, "_day", "_last", F.min("_first").over(after).alias("_next"))
+    hit = (F.col("_last") > t) | (F.col("_next") <= t + F.make_interval(days=F.lit(days)))
+    return (events.withColumn("_day", F.to_date(t)).join(around, on=[*keys, "_day"], how="left")
+            .select(*events.columns, F.coalesce(hit, F.lit(False)).alias("followed")))
 
 
 def event_to_visit_conversion(orders_wide: DataFrame, meetups: DataFrame, days: int = 30) -> DataFrame:

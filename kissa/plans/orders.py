@@ -28,13 +28,13 @@ def person_day_key(ordered_at, connected_id, store_code) -> "F.Column":
     return F.concat(day, F.lit("_"), connected_id, F.lit("_"), code)
 
 
-def order_wide(orders_raw: DataFrame, stores: StoreDim) -> DataFrame:
+def distinct_orders(orders_raw: DataFrame, stores: StoreDim) -> DataFrame:
     """All de-duplicated orders, before any store filter, with arrival columns kept.
 
     Archive files and the live sheet are stacked; the first row in arrival
     order of each (person, order id, parsed time) survives, so a sheet copy of
-    an archived order never counts twice.  Adds the store code, the
-    person-day key and each person's running order number in arrival order.
+    an archived order never counts twice.  Adds the store code and the
+    person-day key.
     """
     df = with_arrival(orders_raw).select(
         require_not_null(F.col("order_id"), "order_id").alias("order_id"),
@@ -44,10 +44,17 @@ def order_wide(orders_raw: DataFrame, stores: StoreDim) -> DataFrame:
         *ARRIVAL)
     df = keep_first(df, ORDER_KEY, ARRIVAL)
     df = stores.code_of(df, "store")
-    df = (df.withColumn("DU_id", person_day_key(F.col("ordered_at"), F.col("connected_id"),
-                                                  F.col("store_code")))
+    return (df.withColumn("DU_id", person_day_key(F.col("ordered_at"), F.col("connected_id"),
+                                                      F.col("store_code")))
             .withColumn("university", clean_university("university")))
-    return running_number(df, "connected_id", ARRIVAL, out="visit_count")
+
+
+def order_wide(orders: DataFrame) -> DataFrame:
+    """Add each person's running order number in arrival order to the distinct orders.
+
+    Numbering reads them twice, so they should be staged where the number is used.
+    """
+    return running_number(orders, "connected_id", ARRIVAL, out="visit_count")
 
 
 def order_table(orders_wide: DataFrame) -> DataFrame:

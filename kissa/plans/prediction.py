@@ -4,10 +4,9 @@ Reservations whose outcome is known (attended, cancelled or no-show) train a
 logistic regression with Spark ML; planned reservations are scored.  Features
 describe the event (format, store, priority, weekday and hour), the person
 (grade, gender, field of study, booking channel), the booking lead time and
-the person's own past record.  The past record is a leave-one-out rate from
-per-person aggregates, so a person with many reservations is combined
-map-side rather than ordered in one task, and a training row never sees its
-own label.
+the person's own past record.  The past record counts only outcomes of earlier
+days.  It is summed over one row per person and day, so a person with many
+reservations is combined map-side rather than ordered in one task.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kissa.functions.datetime import parse_local_date
@@ -28,14 +27,14 @@ from kissa.session import ensure_checkpoint_dir
 CATEGORICAL = ["meetup_type", "grade", "gender", "bunri", "reservation_way", "store_text", "weekday",
                "hour"]
 NUMERIC = ["pickup_flag", "lead_days", "prior_rate", "prior_count"]
-# Smoothing weight of the overall bad-outcome rate in a person's past record.
-PRIOR_WEIGHT = 2.0
+OUTPUT = ["reservation_id", "event_id", "connected_id", "start_at", "store_code"]
 
 
 def _features(meetups: DataFrame) -> DataFrame:
     booked = parse_local_date("reservation_day")
     return meetups.select(
-        "*",
+        *OUTPUT, "meetup_type", "grade", "gender", "bunri", "reservation_way", "pickup_flag", "planned_attendance",
+        F.to_date("start_at").alias("day"),
         F.coalesce(F.col("store_code").cast("string"), F.lit("none")).alias("store_text"),
         F.dayofweek("start_at").cast("string").alias("weekday"),
         F.hour("start_at").cast("string").alias("hour"),
@@ -45,19 +44,17 @@ def _features(meetups: DataFrame) -> DataFrame:
 
 
 def _with_history(rows: DataFrame) -> DataFrame:
-    """Add each person's smoothed past bad-outcome rate, leaving the row's own outcome out."""
-    known = rows.where("known")
-    overall = known.agg(F.avg("label").alias("_base"))
-    per_person = (known.where(F.col("connected_id").isNotNull()).groupBy("connected_id")
-                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_bad")))
-    joined = rows.join(per_person, on="connected_id", how="left")
-    base = overall.first()["_base"] or 0.0
-    own_n = F.when(F.col("known"), 1).otherwise(0)
-    own_bad = F.when(F.col("known"), F.col("label")).otherwise(0.0)
-    n = F.coalesce(F.col("_n"), F.lit(0)) - own_n
-    bad = F.coalesce(F.col("_bad"), F.lit(0.0)) - own_bad
-    return joined.withColumn("prior_count", n.cast("double")).withColumn(
-        "prior_rate", ((bad + F.lit(PRIOR_WEIGHT * base)) / (n + F.lit(PRIOR_WEIGHT))).cast("double"))
+    """Add how many outcomes each person had on earlier days, and the share of bad ones, smoothed towards a half."""
+    bad = F.when(F.col("known"), F.col("label")).otherwise(0.0)
+    per_day = (rows.where(F.col("connected_id").isNotNull()).groupBy("connected_id", "day")
+               .agg(F.count_if("known").alias("_n"), F.sum(bad).alias("_bad")))
+    earlier = Window.partitionBy("connected_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    record = per_day.select("connected_id", "day", F.sum("_n").over(earlier).alias("_n"),
+                            F.sum("_bad").over(earlier).alias("_bad"))
+    n, bad = F.coalesce("_n", F.lit(0)), F.coalesce("_bad", F.lit(0.0))
+    return (rows.join(record, on=["connected_id", "day"], how="left")
+            .withColumn("prior_count", n.cast("double"))
+            .withColumn("prior_rate", (bad + 1) / (n + 2)).drop("_n", "_bad"))
 
 
 def _pipeline() -> Pipeline:
@@ -89,13 +86,14 @@ def prepare(meetups: DataFrame) -> DataFrame:
     return _with_history(rows).fillna("none", subset=CATEGORICAL).checkpoint(eager=True)
 
 
-def fit(prepared: DataFrame, holdout_fraction: float = 0.2, seed: int = 7) -> NoShowModel:
-    """Fit on known outcomes; the AUC is measured on a held-out share of them."""
+def fit(prepared: DataFrame, holdout_fraction: float = 0.2) -> NoShowModel:
+    """Fit on known outcomes; the AUC is measured on about this share of them, the latest, by a model of the others."""
     known = prepared.where("known")
     auc = None
     if holdout_fraction > 0:
-        train, test = known.randomSplit([1 - holdout_fraction, holdout_fraction], seed)
-        scored = _pipeline().fit(train).transform(test)
+        day = F.unix_date("day")
+        last = known.agg(F.percentile_approx(day, 1 - holdout_fraction)).first()[0]
+        scored = _pipeline().fit(known.where(day <= last)).transform(known.where(day > last))
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                             metricName="areaUnderROC").evaluate(scored)
     return NoShowModel(_pipeline().fit(known), auc)
@@ -105,8 +103,7 @@ def score_planned(model: NoShowModel, prepared: DataFrame) -> DataFrame:
     """Risk score (probability of a no-show or cancellation) of every planned reservation."""
     planned = prepared.where(F.col("planned_attendance") == 1)
     scored = model.model.transform(planned)
-    return scored.select("reservation_id", "event_id", "connected_id", "start_at", "store_code",
-                         vector_to_array("probability")[1].alias("risk"))
+    return scored.select(*OUTPUT, vector_to_array("probability")[1].alias("risk"))
 
 
 def no_show_prediction(meetups: DataFrame) -> DataFrame:

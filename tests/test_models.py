@@ -40,6 +40,19 @@ def test_no_show_model_ranks_held_out_rows(spark):
     assert len(scores) == 150 and all(0.0 <= s.risk <= 1.0 for s in scores)
 
 
+def test_past_record_counts_earlier_days_only(spark):
+    # Made-up reservations of one person: missed, attended twice on the next day, then planned.
+    day = dt.datetime(2024, 4, 1, 18)
+    template = _made_up_reservations(spark, n=1)
+    first = template.first().asDict()
+    outcomes = [("a", 0, 1, 0, 0), ("b", 1, 0, 1, 0), ("c", 1, 0, 1, 0), ("d", 2, 0, 0, 1)]
+    rows = [first | {"reservation_id": i, "start_at": day + dt.timedelta(days=d), "no_show": missed, "attendance": came,
+                     "planned_attendance": planned, "cancell": 0} for i, d, missed, came, planned in outcomes]
+    prepared = prediction.prepare(spark.createDataFrame(rows, template.schema))
+    got = {r.reservation_id: (r.prior_count, r.prior_rate) for r in prepared.collect()}
+    assert got == {"a": (0, 1 / 2), "b": (1, 2 / 3), "c": (1, 2 / 3), "d": (3, 2 / 5)}
+
+
 def test_forecast_beats_last_week(spark, sf001):
     ws = Workspace(spark, sf001)
     result = forecast.backtest(ws.daily_visits, ws.daily_goal_table, ws.stores, ws.latest_day).first()

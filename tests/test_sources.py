@@ -80,7 +80,7 @@ def test_published_tables_replace_whole_and_ignore_unfinished_writes(spark):
 def test_csv_archive_rows_feed_the_order_job(spark):
     from kissa import schemas
     from kissa.operators.stores import StoreDim
-    from kissa.plans.orders import order_table, order_wide
+    from kissa.plans.orders import distinct_orders, order_table, order_wide
     from kissa.sources.csv_folder import ORDER_HEADERS, as_archive_feed
     from tests.rows import STORES, feed
     folder = tempfile.mkdtemp(prefix="csv-orders-")
@@ -88,7 +88,7 @@ def test_csv_archive_rows_feed_the_order_job(spark):
     _write(folder, "orders_1.csv", "結合ID,オーダーID,店舗名,登録日\nu1,1,Alpha店,2025/04/01 10:00\nu1,2,Alpha店,2025-04-02 09:00:00\n",
            "utf-8")
     archive = as_archive_feed(read_csv_folder(spark, folder, ORDER_HEADERS), schemas.DRINK_ORDERS)
-    got = order_table(order_wide(archive, StoreDim(feed(spark, "stores", STORES)))).collect()
+    got = order_table(order_wide(distinct_orders(archive, StoreDim(feed(spark, "stores", STORES))))).collect()
     assert sorted((r.order_id, r.visit_count, r.store_code) for r in got) == [(1, 1, 101), (2, 2, 101)]
     _write(folder, "orders_2.csv", "結合ID,オーダーID,店舗名,登録日\nu2,3.5,Alpha店,2025/04/01 10:00\n", "utf-8")
     with pytest.raises(Exception):

@@ -39,7 +39,7 @@ def orders_wide(spark, stores):
         _order("u4", 7, "Bank店", "2025-03-31 12:00:00", line=7),
         _order("u1", 1, "Alpha店", "2025/4/2 10:00:00", source="sheet", line=1),
     ])
-    return orders.order_wide(raw, stores)
+    return orders.order_wide(orders.distinct_orders(raw, stores))
 
 
 def _reservation(event, day, person, status, note, priority):
