@@ -40,11 +40,22 @@ FREQUENT = 1 << 17  # words whose counts every task holds
 REMEMBERED_BITS = 22  # grams whose scores a task keeps at hand
 END = b"\n"
 CHUNK = 1 << 22  # bytes that are counted or scored at once
+# log gamma of 0, 1/2, 1, 3/2 ...; the first entry is never read
+HALVES = np.array([0.0, *map(lgamma, np.arange(1, 1 << 13) / 2)])
+
+
+def log_gamma(twice: np.ndarray) -> np.ndarray:
+    """log gamma of half of each of these positive integers."""
+    out = HALVES[np.minimum(twice, len(HALVES) - 1)]
+    large = np.flatnonzero(twice >= len(HALVES))
+    out[large] = np.fromiter(map(lgamma, (twice[large] / 2).tolist()), float, len(large))
+    return out
+
 
 def kt_log_chance(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Krichevsky-Trofimov log chance of any sequence with these counts."""
-    log_gamma = lambda x: np.fromiter(map(lgamma, x.tolist()), float, len(x))
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - log(np.pi)
+    zeros, ones = 2 * zeros.astype(np.int64), 2 * ones.astype(np.int64)
+    return log_gamma(zeros + 1) + log_gamma(ones + 1) - log_gamma(zeros + ones + 2) - log(np.pi)
 
 
 def words_of(text: str | None) -> list[bytes]:
