@@ -10,6 +10,7 @@ smaller id. Three steps find these strings without sorting every suffix of the c
    of an anchor get an enhanced suffix array: sorted suffixes with their common prefix
    lengths. A scan with a stack visits the tree of common-prefix intervals, and each interval
    whose occurrences differ in the byte before them is a maximal repeat, with all its occurrences.
+   An anchor with too many different surroundings for one task has their runs looked up by hash.
 3. *Removal.* Where a smaller id holds the same surroundings, all of them go; else what
    a repeat shares with a smaller id.
 
@@ -23,15 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kissa.llm.columns import fresh, portions, quoted, whole_groups
-from kissa.session import scratch_path
+from kissa.session import staged
 
 SIZE = 50
 ANCHOR = 16
 CHUNK = 1 << 20  # bytes of surroundings whose suffixes are sorted together, at least
+CROWD = 1 << 15  # surroundings of one anchor that a task sorts at most
 
 SPANS = "array<struct<start:int,end:int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -162,10 +164,11 @@ def _shared_anchors(rows: DataFrame) -> DataFrame:
     def hashes(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(anchors((t.as_py() or "").encode("utf-8", "replace"))[0]) for t in texts],
                         pa.list_(pa.int64()))
-    by_anchor = Window.partitionBy("anchor")
-    return (rows.select("doc", F.explode(hashes("text")).alias("anchor"))
-            .select("doc", "anchor", (F.min("doc").over(by_anchor) < F.max("doc").over(by_anchor)).alias("shared"))
-            .where("shared").groupBy("doc").agg(F.collect_set("anchor").alias("anchors")))
+    found = rows.select("doc", F.explode(hashes("text")).alias("anchor"))
+    # Counting first keeps the rows of a very common anchor out of a single task.
+    shared = staged(found.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                    .where("first < last").select("anchor"), "shared-anchors")
+    return found.join(shared, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
 
 
 def _lists(counts: np.ndarray | list[int], **fields: np.ndarray | pa.Array) -> pa.Array:
@@ -209,11 +212,35 @@ def _cut(rows: DataFrame) -> DataFrame:
                                 "new array<struct<key:long,anchor:long,first:long,last:long,around:binary>>")
 
 
-def _verdicts(pieces: DataFrame) -> DataFrame:
+def _verdicts(pieces: DataFrame, crowd: int = CROWD) -> DataFrame:
     """(``key``, ``first``, ``spans``): the least id that has the surroundings, and what it has to give up of them.
 
     Surroundings that a single id has and keeps are left out.
     """
+    crowded = staged(pieces.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
+    return (_scanned(pieces.join(crowded, "anchor", "left_anti"))
+            .unionByName(_compared_by_run(pieces.join(crowded, "anchor", "left_semi"))))
+
+
+def _compared_by_run(pieces: DataFrame) -> DataFrame:
+    """Verdicts on the surroundings of very common anchors: each run of SIZE bytes is looked up by its hash.
+
+    These surroundings are too many for one task's suffix array. Each different one is compared once.
+    """
+    own = staged(pieces.groupBy("key").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                           F.any_value("around").alias("around")), "crowded-surroundings")
+    runs = (own.select("key", "first", "around",
+                       F.explode(F.sequence(F.lit(0), F.octet_length("around") - SIZE)).alias("start"))
+            .select("key", "first", "start", F.xxhash64(F.expr(f"substring(around, start + 1, {SIZE})")).alias("run")))
+    least = runs.groupBy("run").agg(F.min("first").alias("least"))
+    spans = (runs.join(least, "run").where(F.col("first") > F.col("least")).groupBy("key")
+             .agg(F.collect_list(F.struct("start", (F.col("start") + SIZE).alias("end"))).alias("spans")))
+    return (own.join(spans, "key", "left").where(F.col("spans").isNotNull() | (F.col("first") < F.col("last")))
+            .select("key", "first", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))
+
+
+def _scanned(pieces: DataFrame) -> DataFrame:
+    """Verdicts by the suffix array of each anchor's surroundings."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor", CHUNK // SIZE):
             key, anchor = table["key"].to_numpy(), table["anchor"].to_numpy()
@@ -234,25 +261,22 @@ def _verdicts(pieces: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key[told]), pa.array(first[told]),
                  _lists(counts[told], start=start.astype(np.int32), end=end.astype(np.int32))], ["key", "first", "spans"])
-    return (pieces.repartition("anchor").sortWithinPartitions("anchor", "key")
+    return (pieces.repartition(F.hash("anchor")).sortWithinPartitions("anchor", "key")
             .mapInArrow(scan, f"key long, first long, spans {SPANS}"))
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", into: str = "kept") -> DataFrame:
-    """Add the struct ``into``: ``n_bytes``, the removed ``spans`` (start and end in bytes) and the ``bytes`` left."""
-    spark = docs.sparkSession
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", into: str = "kept",
+                   crowd: int = CROWD) -> DataFrame:
+    """Add the struct ``into``: ``n_bytes``, the removed ``spans`` (start and end in bytes) and the ``bytes`` left.
+
+    crowd: an anchor with more surroundings than this is compared run by run across tasks, with the same result.
+    """
     rows = docs.select(quoted(id_column).cast("long").alias("doc"), F.xxhash64(quoted(text)).alias("version"),
                        quoted(text).alias("text")).where(F.octet_length("text") >= SIZE)
-    shared = scratch_path(spark, "shared-anchors")
-    _shared_anchors(rows).write.parquet(shared)
-    path = scratch_path(spark, "repeat-places")
-    _cut(rows.join(spark.read.schema("doc long, anchors array<long>").parquet(shared), "doc")
-         .select("doc", "version", "text", "anchors")).write.parquet(path)
-    cut = spark.read.parquet(path)
+    shared = staged(_shared_anchors(rows), "anchors-by-document")
+    cut = staged(_cut(rows.join(shared, "doc").select("doc", "version", "text", "anchors")), "repeat-places")
     places = cut.select("doc", "version", F.explode("places").alias("place")).select("doc", "version", "place.*")
-    path = scratch_path(spark, "repeat-verdicts")
-    _verdicts(cut.select(F.explode("new").alias("new")).select("new.*")).write.parquet(path)
-    verdict = spark.read.schema(f"key long, first long, spans {SPANS}").parquet(path)
+    verdict = staged(_verdicts(cut.select(F.explode("new").alias("new")).select("new.*"), crowd), "repeat-verdicts")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
     gone = (places.join(verdict, "key")
             .select("doc", "version", "start", F.when(F.col("doc") > F.col("first"), whole)

@@ -112,10 +112,11 @@ def test_benchmark_proximity(spark):
     assert found[1].n_hit == 0 and any(m.near for m in found[1].matches) and not found[2].matches
 
 
-def test_passages_of_earlier_documents_go(docs, rows, empty):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 3, 0])
+def test_passages_of_earlier_documents_go(docs, rows, empty, crowd):
     kept = F.col("kept")
     gone = F.aggregate(kept["spans"], F.lit(0), lambda n, s: n + s["end"] - s["start"])
-    got = by_id(repeats.remove_repeats(docs), kept["n_bytes"], gone, F.size(kept["spans"]), F.sha2(kept["bytes"], 256))
+    got = by_id(repeats.remove_repeats(docs, crowd=crowd), kept["n_bytes"], gone, F.size(kept["spans"]), F.sha2(kept["bytes"], 256))
     assert got == plain.without_repeats(rows)
     assert repeats.remove_repeats(empty).count() == 0
 
