@@ -304,7 +304,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("spans", _SPANS), ("bytes", pa.binary())]))
 
     key, version, cuts = (fresh([*docs.columns, into], n) for n in ("_doc", "_version", "_spans"))
-    gone = gone.select(F.col("doc").alias(key), F.col("version").alias(version), F.struct("spans").alias(cuts))
+    gone = staged(gone, "repeat-spans").select(F.col("doc").alias(key), F.col("version").alias(version), F.struct("spans").alias(cuts))
     same = (quoted(id_column).cast("long") == quoted(key)) & (F.xxhash64(quoted(text)) == quoted(version))
     return (docs.join(gone, same, "left").withColumn(into, without(quoted(text), quoted(cuts)["spans"]))
             .drop(key, version, cuts))
