@@ -16,7 +16,7 @@ from kissa.llm.line_runs import drop_repeated_lines
 from kissa.llm.quality import keep_good
 from kissa.llm.simhash import keep_one_of_each
 from kissa.llm.word_bpe import decode_ids, encode_texts
-from kissa.session import scratch_path
+from kissa.session import staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +61,5 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_path(spark, "corpus-" + name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = staged(stage(spark, docs, folder), "corpus-" + name.replace(" ", "-"))
     return docs

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kissa.llm.columns import fresh, portions, quoted
-from kissa.session import scratch_path
+from kissa.session import staged
 
 WINDOW = 13
 SLOTS = 1 << 20
@@ -145,16 +145,11 @@ def match_benchmark(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     whether it is only a proximity match; ``items`` holds the ids, as text, of
     the items with phrase matches, each once and in order.
     """
-    spark = docs.sparkSession
     rows = docs.select(quoted(id_column).cast("long").alias("doc"), F.xxhash64(quoted(text)).alias("version"),
                        quoted(text).alias("text"))
-    path = scratch_path(spark, "benchmark-terms")
-    item_terms(items, item_id, item_text).write.parquet(path)
-    wanted = spark.read.parquet(path)
+    wanted = staged(item_terms(items, item_id, item_text), "benchmark-terms")
     counts = term_counts(rows, _slot_filter(wanted.select(F.explode("words").alias("term"))))
-    path = scratch_path(spark, "benchmark-windows")
-    rare_terms(wanted, counts, window).write.parquet(path)
-    windows = spark.read.parquet(path)
+    windows = staged(rare_terms(wanted, counts, window), "benchmark-windows")
     anchors = windows.select("item", F.explode("rare").alias("word")).select(
         "item", F.col("word.place").alias("place"), F.col("word.term").alias("term")).distinct()
     index = postings(rows, _slot_filter(anchors))

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kissa.llm.columns import fresh, portions, quoted, whole_groups
-from kissa.session import scratch_path
+from kissa.session import staged
 
 DEPTH = 5
 SHARED = 2  # last bytes of a context that place it in a task
@@ -149,8 +149,6 @@ def weighted_tree(grams: DataFrame) -> np.ndarray:
     Contexts that share their last SHARED bytes are weighted in one task; what they leave for the
     levels above is at most 256^SHARED rows for each of the 255 decisions, weighted by decision.
     """
-    spark = grams.sparkSession
-
     def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "recent", 1 << 17):
             gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
@@ -175,10 +173,8 @@ def weighted_tree(grams: DataFrame) -> np.ndarray:
 
     schema = pa.schema([(c, pa.int64()) for c in ("cell", "packed", "n", "context", "node")]
                        + [(c, pa.float64()) for c in ("zeros", "ones", "weighted")])
-    path = scratch_path(spark, "context-tree")
-    (grams.repartition("recent").sortWithinPartitions("recent").mapInArrow(lower, f"{CELLS}, {NODES}")
-     .write.parquet(path))
-    nodes = spark.read.schema(f"{CELLS}, {NODES}").parquet(path)
+    nodes = staged(grams.repartition("recent").sortWithinPartitions("recent").mapInArrow(lower, f"{CELLS}, {NODES}"),
+                   "context-tree")
     top = (nodes.where(F.col("node").isNotNull()).repartition("node").sortWithinPartitions("node")
            .mapInArrow(upper, CELLS))
     kept = (nodes.select("cell", "packed", "n").unionByName(top)
@@ -249,9 +245,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()),
                                               pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
-    path = scratch_path(spark, "word-counts")
-    learn.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count")).write.parquet(path)
-    counts = spark.read.schema("word binary, count long").parquet(path)
+    counts = staged(learn.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count")),
+                    "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow().to_pydict()
     scale = total + 0.1 * (distinct + 1)
@@ -277,12 +272,11 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                  pa.array(base, pa.float64()), pa.array(scores), pa.array(rare, pa.list_(pa.binary()))],
                 ["doc", "version", "n_tokens", "n_known", "base", "score", "rare"])
 
-    path = scratch_path(spark, "text-scores")
-    (docs.select(quoted(id_column).cast("long").alias("doc"), F.xxhash64(quoted(text)).alias("version"),
-                 quoted(text).alias("text"))
-     .mapInArrow(score, "doc long, version long, n_tokens long, n_known long, base double, score double, "
-                        "rare array<binary>").write.parquet(path))
-    scored = spark.read.parquet(path).dropDuplicates(["doc", "version"])
+    scored = staged(
+        docs.select(quoted(id_column).cast("long").alias("doc"), F.xxhash64(quoted(text)).alias("version"),
+                    quoted(text).alias("text"))
+        .mapInArrow(score, "doc long, version long, n_tokens long, n_known long, base double, score double, "
+                           "rare array<binary>"), "text-scores").dropDuplicates(["doc", "version"])
     rare = (scored.select("doc", "version", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("doc", "version")
             .agg(F.count("count").alias("more"),

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from kissa.llm.columns import fresh, quoted, whole_groups
 from kissa.plans.identity import components
-from kissa.session import scratch_path
+from kissa.session import staged
 
 SHINGLE = 3
 RADIUS = 3
@@ -150,13 +150,10 @@ def block_masks(radius: int) -> list[int]:
 
 def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (``u``, ``v``) that connect whatever the radius connects. prints: distinct ``fingerprint`` values."""
-    spark = prints.sparkSession
-    path = scratch_path(spark, "simhash-buckets")
     masks = [F.struct(F.lit(i).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
              for i, m in enumerate(block_masks(radius))]
-    (prints.select("fingerprint", F.explode(F.array(*masks)).alias("key"))
-     .select(F.xxhash64("key.band", "key.bits").alias("bucket"), "fingerprint").write.parquet(path))
-    rows = spark.read.schema("bucket long, fingerprint long").parquet(path)
+    rows = staged(prints.select("fingerprint", F.explode(F.array(*masks)).alias("key"))
+                  .select(F.xxhash64("key.band", "key.bits").alias("bucket"), "fingerprint"), "simhash-buckets")
     slices = (rows.groupBy("bucket").count().where("count > 1")
               .select("bucket", F.ceil(F.col("count") / SLICE).cast("int").alias("slices")))
     own = F.pmod(F.xxhash64("fingerprint", F.lit(1)), F.col("slices")).cast("int")
@@ -179,11 +176,8 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                           radius: int = RADIUS) -> DataFrame:
     """(id, ``fingerprint``, ``component_id``): a row per document, with the least id that links reach."""
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    (with_fingerprint(docs.select(quoted(id_column).alias("doc"), quoted(text).alias("text")), "text", shingle)
-     .select("doc", "fingerprint").write.parquet(path))
-    stored = spark.read.parquet(path)
+    stored = staged(with_fingerprint(docs.select(quoted(id_column).alias("doc"), quoted(text).alias("text")), "text", shingle)
+                    .select("doc", "fingerprint"), "fingerprints")
     least = stored.groupBy("fingerprint").agg(F.min("doc").alias("least"))
     groups = components(fingerprint_links(least.select("fingerprint"), radius))
     labelled = (least.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
