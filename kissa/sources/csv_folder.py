@@ -87,6 +87,7 @@ def read_csv_folder(spark: SparkSession, folder: str, headers: dict[str, str],
 
     ``headers`` maps a header as written to its column name; a column missing
     from a file is null for that file's rows and unknown headers are dropped.
+    ``file_name`` has its ending in lower case, however the file is named.
     ``columns`` orders the output (default: the order of ``headers``).  An
     empty folder or a file no encoding can decode is an error.
     """
@@ -122,7 +123,7 @@ def read_csv_folder(spark: SparkSession, folder: str, headers: dict[str, str],
     firsts = stacked.groupBy("file_name").agg(F.min("_pos").alias("_first"))
     numbered = stacked.join(firsts, on="file_name").withColumn(
         "line_no", (F.col("_pos") - F.col("_first") + 1).cast("long"))
-    return numbered.select(*columns, "file_name", "line_no")
+    return numbered.select(*columns, F.regexp_replace("file_name", r"(?i)\.csv$", ".csv").alias("file_name"), "line_no")
 
 
 def as_archive_feed(rows: DataFrame, schema) -> DataFrame:

@@ -31,7 +31,7 @@ def test_csv_folder_mixed_files(spark):
     got = {(r.file_name, r.line_no): (r.name, r.value, r.memo)
            for r in read_csv_folder(spark, folder, HEADERS).collect()}
     assert got == {("a.csv", 1): ("髙橋①", "1,2", "x"), ("a.csv", 2): ("改\n行", "3", None),
-                   ("b.CSV", 1): ("鈴木", "5", None), ("b.CSV", 2): ("佐藤", "6", None)}
+                   ("b.csv", 1): ("鈴木", "5", None), ("b.csv", 2): ("佐藤", "6", None)}
 
 
 def test_csv_folder_errors(spark):
