@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from hashlib import sha256
+from math import exp, lgamma, log, log10, pi
 
 import numpy as np
 import xxhash
@@ -107,3 +109,44 @@ def without_repeats(docs: list[tuple], size: int = 50) -> dict:
         spans = int((gone[1:] < gone[:-1]).sum())
         out[doc] = len(text), int(gone.sum()), spans, sha(kept)
     return out
+
+
+def context_tree_scores(training: list[str], texts: list[str], depth: int) -> list[float]:
+    """log10 chance of each text under the weighted context trees, node by node."""
+    def steps(text):
+        data = b"\n" * depth + b" ".join(text.encode().lower().split()) + b"\n"
+        for at in range(depth, len(data)):
+            for bit in range(8):
+                yield data[at - depth:at], 1 << bit | data[at] >> (8 - bit), data[at] >> (7 - bit) & 1
+
+    counts, children = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for text in training:
+        for context, node, one in steps(text):
+            for d in range(depth + 1):
+                counts[context[depth - d:], node][one] += 1
+                if d:
+                    children[context[depth - d + 1:], node].add((context[depth - d:], node))
+
+    @cache
+    def weigh(key):
+        zeros, ones = counts[key]
+        estimate = lgamma(zeros + 0.5) + lgamma(ones + 0.5) - lgamma(zeros + ones + 1) - log(pi)
+        if len(key[0]) == depth:
+            return estimate, 1.0
+        below = sum(weigh(child)[0] for child in children[key])
+        high = max(estimate, below)
+        weighted = high + log((exp(estimate - high) + exp(below - high)) / 2)
+        return weighted, exp(estimate - weighted) / 2
+
+    def chance(context, node):
+        mixed, rest, known = 0.0, 1.0, 0.5
+        for d in range(depth + 1):
+            key = context[depth - d:], node
+            if key not in counts:
+                break
+            known = (counts[key][1] + 0.5) / (sum(counts[key]) + 1)
+            mixed, rest = mixed + rest * weigh(key)[1] * known, rest * (1 - weigh(key)[1])
+        return mixed + rest * known
+
+    return [sum(log10(p if one else 1 - p) for context, node, one in steps(text) for p in [chance(context, node)])
+            for text in texts]

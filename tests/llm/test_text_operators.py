@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kissa.llm import chat, columns, contamination, line_runs, page_text, quality, repeats, simhash, url_rules, word_bpe
-from kissa.llm.context_tree import Scorer, gram_counts, score_texts, weighted_tree
+from kissa.llm import context_tree
+from kissa.llm.context_tree import gram_counts, gram_scores, score_texts
 from tests.llm import plain
 
 PASSAGE = "A passage of some length that several of the documents have in common, word for word, to the end."
@@ -208,11 +209,26 @@ def test_context_trees_beat_word_counts_on_held_out_texts(spark):
 
 
 def test_chances_of_all_bytes_sum_to_one(spark):
-    texts = spark.createDataFrame([("the cat and the hat",), ("that then",), (None,)], "text string")
-    score = Scorer(weighted_tree(gram_counts(texts)))
-    for context in (b"\n\n\n\n\n", b"d the", b" new "):
-        grams = (int.from_bytes(context) << 8) + np.arange(256)
-        assert abs((10.0 ** score(grams)).sum() - 1) < 1e-4
+    texts = spark.createDataFrame([("the cat and the hat", True), ("that then", True), (None, True)],
+                                  "text string, training boolean")
+    contexts = [int.from_bytes(c) for c in (b"\n\n\n\n\n", b"d the", b" new ")]
+    asked = spark.createDataFrame([((c << 8) + byte, 1, 0) for c in contexts for byte in range(256)],
+                                  "gram long, n long, learned long")
+    counts = gram_counts(texts).unionByName(asked).groupBy("gram").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
+    score = {r.gram: r.value for r in gram_scores(counts).collect()}
+    for c in contexts:
+        assert abs(sum(10.0 ** score[(c << 8) + byte] for byte in range(256)) - 1) < 1e-4
+
+
+@pytest.mark.parametrize("held", [0, 40, 1 << 22])
+def test_text_scores_use_every_node_however_few_grams_tasks_hold(spark, rows, monkeypatch, held):
+    monkeypatch.setattr(context_tree, "FREQUENT_GRAMS", held)
+    texts = [t for _, t in rows if t and len(t) < 1000][:40] + ["Quite other words, 123"]
+    table = spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.text: r.lm.score for r in score_texts(table, F.col("doc_id") % 3 != 1).collect()}
+    training = [t for i, t in enumerate(texts) if i and i % 3 != 1]
+    for text, want in zip(texts, plain.context_tree_scores(training, texts, context_tree.DEPTH)):
+        assert got[text] == pytest.approx(want, rel=1e-5)
 
 
 def test_fresh_names_avoid_every_column():
