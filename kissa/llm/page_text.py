@@ -4,8 +4,9 @@ Each page is read into a tree of elements. Two things go: elements that are no
 content by their name, role or class (menus, footers, sidebars, notices,
 adverts, forms, comments, scripts), and *site templates*: subtrees that recur on many
 different pages of one host. To find those, every subtree's tags and text are
-hashed, and Spark counts the hashes per host. Within an article only containers
-can be templates; its headings and paragraphs always stay. What is left of the article
+hashed, and Spark counts the hashes per host. A template is on a certain share of the host's
+pages, so a text that a large site has under a few addresses is none. Within an article only containers
+can be templates, and none that holds most of its text; headings and paragraphs always stay. What is left of the article
 (or of the body, if there is none) is returned block by block.
 
 Odd input: a null or empty page has an empty text. Broken markup is read as far as it
@@ -28,6 +29,7 @@ from kissa.llm.columns import fresh, quoted
 from kissa.llm.url_rules import url_host
 
 MIN_PAGES = 20  # different pages of a host that share a subtree before it counts as its template
+MIN_SHARE = 0.05  # and their share of the host's different pages
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure
@@ -113,27 +115,39 @@ def subtree_hashes(tree: PageTree) -> dict[int, int]:
     found: dict[int, int] = {}
     in_article = {id(a) for a in tree.articles}
     # An explicit stack: markup may nest deeper than Python calls can.
-    todo, done = [(tree.root, False, False)], {}
+    todo, done = [(tree.root, None, False)], {}
+    article_size: dict[int, int] = {}
+    held_text: list[tuple[int, int, int]] = []  # containers in articles: element, article, characters
     while todo:
         element, inside, ready = todo.pop()
         children = [p for p in element.parts if isinstance(p, Element) and not p.dropped]
-        inside = inside or id(element) in in_article
+        inside = inside or (id(element) if id(element) in in_article else None)
         if not ready:
             todo.append((element, inside, True))
             todo += [(c, inside, False) for c in children]
             continue
-        digest, holds_article = xxhash.xxh64(element.tag.encode()), id(element) in in_article
+        digest, holds_article, size = xxhash.xxh64(element.tag.encode()), id(element) in in_article, 0
         for part in element.parts:
             if isinstance(part, str):
-                digest.update(" ".join(part.split()).encode("utf-8", "replace"))
+                words = " ".join(part.split())
+                size += len(words)
+                digest.update(words.encode("utf-8", "replace"))
             elif not part.dropped:
-                value, held = done.pop(id(part))
+                value, held, length = done.pop(id(part))
                 holds_article |= held
+                size += length
                 digest.update(value.to_bytes(8, "little"))
         value = digest.intdigest()
-        done[id(element)] = value, holds_article
+        done[id(element)] = value, holds_article, size
+        if id(element) in in_article:
+            article_size[id(element)] = size
         if not holds_article and element.tag not in ("html", "body") and (not inside or element.tag in CONTAINERS):
             found[id(element)] = value - (1 << 64 if value >> 63 else 0)
+            if inside:
+                held_text.append((id(element), inside, size))
+    for element_id, article, size in held_text:
+        if 2 * size > article_size[article]:
+            del found[element_id]
     return found
 
 
@@ -181,7 +195,9 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     found = (pages.where(F.col("html") != "").select("host", "page", "html")
              .mapInArrow(subtrees, "host string, page long, hashes array<long>").dropDuplicates(["page"])
              .select("host", "page", F.explode("hashes").alias("hash")))
-    common = found.groupBy("host", "hash").count().where(F.col("count") >= min_pages).select("host", "hash")
+    sizes = pages.where(F.col("html") != "").select("host", "page").distinct().groupBy("host").agg(F.count("page").alias("pages"))
+    common = (found.groupBy("host", "hash").count().where(F.col("count") >= min_pages).join(sizes, "host")
+              .where(F.col("count") >= MIN_SHARE * F.col("pages")).select("host", "hash"))
     return (found.join(common, ["host", "hash"]).groupBy("page").agg(F.collect_list("hash").alias("templates")))
 
 

@@ -198,6 +198,18 @@ def test_main_text_leaves_out_the_site(spark):
     assert got[3] == "Own 3" and got[99] == "" and got[98].startswith("Same on each page")
 
 
+def test_texts_under_several_addresses_are_no_templates(spark):
+    # Made-up pages: one text with differing adverts, in an article on a small site and without one on a large site.
+    article = "<article><h1>T</h1><div>The long text of the article</div><div>Ad {0}</div></article>"
+    small = [(i, "http://a.org/", article.format(i)) for i in range(25)]
+    large = [(100 + i, "http://b.org/", f"<div>{'The text' if i < 25 else f'Text {i}'}</div><div>Ad {i}</div><div>Site</div>")
+             for i in range(600)]
+    pages = spark.createDataFrame(small + large, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert got[3] == "T\n\nThe long text of the article\n\nAd 3"
+    assert got[103] == "The text\n\nAd 3" and got[200] == "Text 100\n\nAd 100"
+
+
 def test_context_trees_beat_word_counts_on_held_out_texts(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
     odd = spark.createDataFrame([(-10, None), (-20, "")], "doc_id long, text string")
