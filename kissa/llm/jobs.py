@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from kissa.llm.chat import format_chats, read_back
 from kissa.llm.contamination import is_contaminated, match_benchmark
 from kissa.llm.context_tree import score_texts
+from kissa.llm.learned_quality import fit_quality, measure_texts, score_quality
 from kissa.llm.line_runs import drop_repeated_lines
 from kissa.llm.page_text import extract_text
 from kissa.llm.quality import measures, verdict
 from kissa.llm.repeats import remove_repeats
 from kissa.llm.simhash import near_duplicate_groups
+from kissa.llm.turn_repair import repair_conversations
 from kissa.llm.url_rules import judge_urls, rules_table
 from kissa.llm.word_bpe import decode_ids, encode_texts
+from kissa.llm.word_runs import find_runs
+from kissa.session import staged
 
 #: (verdict, host, path)
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -111,3 +115,47 @@ def bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: A text counts as good from this chance on.
+GOOD_FROM = 0.7
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the learned chance that reviewers call it good; a quarter is held out of training.
+
+    Only good labels are trusted. A document with labels that disagree isn't.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = staged(measure_texts(_table(spark, folder, "documents").select("doc_id", "text")).drop("text"), "measured-texts")
+    trusted = (_table(spark, folder, "labels").where(~held_out).groupBy("doc_id")
+               .agg((F.min("quality") == 1).alias("trusted")))
+    model = fit_quality(docs.where(~held_out).join(trusted, "doc_id", "left"), F.col("trusted"))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                             (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic word runs: their number, the longest one, and digests of all and of what is left."""
+    runs = F.col("found")["runs"]
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (find_runs(docs).withColumn("longest", longest)
+            .select("doc_id", F.size(runs).cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                    F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2(F.col("found")["collapsed"], 256).alias("collapsed_sha256")))
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per conversation of ``conversations``, what was wrong with its turns, the edits, and a digest of the repaired ones.
+
+    A conversation without a turn has no faults and an empty result.
+    """
+    r = F.col("repaired")
+    said = F.array_join(F.transform(r["turns"], lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    counts = [F.coalesce(r[c], F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    ids, mended = conversations.select("conv_id").distinct(), repair_conversations(turns)
+    return (ids.join(mended.withColumnRenamed("conv_id", "_id"), F.col("conv_id").eqNullSafe(F.col("_id")), "left")
+            .select("conv_id", *counts, F.coalesce(r["audit"], F.lit("")).alias("audit"),
+                    F.sha2(F.coalesce(said, F.lit("")), 256).alias("repaired_sha256")))
