@@ -10,16 +10,16 @@ they need instead of recomputing them.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kissa.functions.datetime import parse_local_datetime
-from kissa.operators.stores import StoreDim
-from kissa.plans import analytics, audits, close, events, forecast, identity, marts, meetups, orders
-from kissa.plans import prediction, profiles, refresh, reports, sheets
+from kissa.operators.stores import PUBLISHED_MAX_CODE, StoreDim
+from kissa.plans import analytics, audits, close, companies, events, forecast, identity, lineage, marts, meetups, orders
+from kissa.plans import prediction, profiles, refresh, reports, restatements, returns, sheets, standings
 from kissa.session import scratch_path
 from kissa.sources.feeds import Feeds
 from kissa.sources.published import new_run_id, publish, read_published
@@ -47,9 +47,13 @@ class Workspace:
         return StoreDim(self.feeds.stores)
 
     # Orders
+    @cached_property
+    def distinct_orders(self) -> DataFrame:
+        return self._staged(orders.distinct_orders(self.feeds.drink_orders, self.stores))
+
     @cached_property
     def orders_wide(self) -> DataFrame:
-        return orders.order_wide(self._staged(orders.distinct_orders(self.feeds.drink_orders, self.stores)))
+        return orders.order_wide(self.distinct_orders)
 
     @cached_property
     def order_table(self) -> DataFrame:
@@ -347,7 +351,37 @@ def period_close_status(spark, root, start: str | None = None, end: str | None =
     return close.period_close_status(*[read_published(spark, root, name) for name in tables], period)
 
 
+def award_standings(spark, root, periods: list[tuple[str, str]] | None = None):
+    """Ranks of the stores in each award period; by default every three consecutive months with orders."""
+    ws = Workspace(spark, root, stage=True)
+    published = ws.distinct_orders.where(F.col("store_code") < PUBLISHED_MAX_CODE)
+    if periods is None:
+        first, last = published.agg(F.to_date(F.min("ordered_at")), F.to_date(F.max("ordered_at"))).first()
+        periods = close.consecutive_months(first, last) if first else []
+    monthly = {"orders": orders.monthly_person_days(ws.distinct_orders),
+               "reservations": meetups.monthly_attendance_points(ws.meetup_table),
+               "views": sheets.monthly_views(ws.views_table)}
+    return standings.award_standings(monthly, published, ws.meetup_table, ws.views_table, ws.stores.df,
+                                     close.periods_table(spark, periods))
+
+
+# What became of loaded rows
+def feed_row_fate(spark, root):
+    ws = _ws(spark, root)
+    return lineage.feed_row_fate(ws.feeds, ws.stores)
+
+
+def restated_figures(spark, root):
+    ws = _ws(spark, root)
+    return restatements.restated_figures(ws.distinct_orders, ws.meetups_wide)
+
+
 # Cross-feed analyses
+def company_report(spark, root):
+    ws = _ws(spark, root)
+    return companies.company_report(ws.event_table, ws.meetup_table, ws.brochure_table)
+
+
 def retention_cohort(spark, root):
     return analytics.retention_cohort(_ws(spark, root).orders_wide)
 
@@ -442,6 +476,12 @@ def no_show_prediction(spark, root):
     return prediction.no_show_prediction(_ws(spark, root).meetup_table)
 
 
+def return_prediction(spark, root, cutoff: date | None = None):
+    """Chance that each person orders again within 60 days of ``cutoff``, learned from the orders up to then."""
+    ws = _ws(spark, root)
+    return returns.return_prediction(ws.distinct_orders, cutoff or ws.latest_day - timedelta(days=returns.HORIZON))
+
+
 def visit_forecast(spark, root):
     """Person-day forecast per in-scope store for the 28 days after the latest order."""
     ws = _ws(spark, root)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kissa.functions.datetime import (month_date, parse_clock_on, parse_local_date,
@@ -23,16 +23,25 @@ EVENT_COLUMNS = ["event_id", "company", "store", "status", "event_type", "compan
 _DEDUP_EXCLUDED = {"source", "file_name", "line_no", "_src", "_file"}
 
 
+def lacks_id() -> Column:
+    """Whether a row with its arrival position is a sheet row without an event id."""
+    return (F.col("_src") == 1) & F.col("event_id").isNull()
+
+
+def identity_columns(candidates: DataFrame) -> list[str]:
+    """The columns in which copies of one event row are equal."""
+    return [c for c in candidates.columns if c not in _DEDUP_EXCLUDED]
+
+
 def event_candidates(events_raw: DataFrame) -> DataFrame:
     """Archive and sheet events without sheet rows lacking an id, event day read as a date."""
-    df = with_arrival(events_raw)
-    df = df.where(~((F.col("_src") == 1) & F.col("event_id").isNull()))
+    df = with_arrival(events_raw).where(~lacks_id())
     return df.withColumn("event_day", strict(parse_local_date("event_day"), "event_day", "event day"))
 
 
 def event_deduplicated(candidates: DataFrame) -> DataFrame:
     """One row per event row equal in all but landing position; start and end derived before the shuffle."""
-    keys = [c for c in candidates.columns if c not in _DEDUP_EXCLUDED]
+    keys = identity_columns(candidates)
     timed = (candidates
              .withColumn("start_at", parse_clock_on(F.col("event_day"), F.col("start_time")))
              .withColumn("_end", parse_clock_on(F.col("event_day"), F.col("end_time"))))

@@ -65,14 +65,28 @@ def club_master(clubs: DataFrame) -> DataFrame:
     return keep_last(df, ["bukatsu_id"], ["sheet_row"]).select("bukatsu_id", "bukatsu", "goal_attendance")
 
 
+def excluded_events(exclusions: DataFrame) -> DataFrame:
+    """Distinct ids of events whose sheet reservations must not count, as ``_excluded_id``."""
+    return exclusions.where(F.col("meetup_id").isNotNull()).select(F.col("meetup_id").alias("_excluded_id")).distinct()
+
+
 def after_exclusions(reservations: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Reservations without the sheet rows of excluded events; archive rows always stay."""
     df = with_arrival(reservations)
-    excluded = exclusions.where(F.col("meetup_id").isNotNull()).select(
-        F.col("meetup_id").alias("_excluded_id")).distinct()
+    excluded = excluded_events(exclusions)
     return df.join(excluded, (df["event_id"] == excluded["_excluded_id"]) & (df["_src"] == 1), "left_anti")
 
 
+def dated(reservations: DataFrame) -> DataFrame:
+    """The event day read as a date, so that different spellings of one day are equal."""
+    return reservations.withColumn("event_day", strict(parse_local_date("event_day"), "event_day", "event day"))
+
+
+def identity_columns(reservations: DataFrame) -> list[str]:
+    """The columns in which copies of one reservation are equal."""
+    return [c for c in reservations.columns if c not in _DEDUP_EXCLUDED]
+
+
 def meetup_wide(reservations: DataFrame, exclusions: DataFrame, clubs: DataFrame,
                 stores: StoreDim) -> DataFrame:
     """All reservations, typed and de-duplicated, with notes and arrival columns kept.
@@ -82,9 +96,8 @@ def meetup_wide(reservations: DataFrame, exclusions: DataFrame, clubs: DataFrame
     event day read as a date, are one reservation; the first in arrival order
     stays.
     """
-    df = after_exclusions(reservations, exclusions)
-    df = df.withColumn("event_day", strict(parse_local_date("event_day"), "event_day", "event day"))
-    keys = [c for c in df.columns if c not in _DEDUP_EXCLUDED]
+    df = dated(after_exclusions(reservations, exclusions))
+    keys = identity_columns(df)
     # The start is derived before the de-duplication shuffle, so it crosses the
     # exchange as a plain column instead of being re-derived by later filters.
     start_clock = F.regexp_extract(F.col("event_time"), START_CLOCK, 1)

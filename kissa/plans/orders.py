@@ -28,6 +28,16 @@ def person_day_key(ordered_at, connected_id, store_code) -> "F.Column":
     return F.concat(day, F.lit("_"), connected_id, F.lit("_"), code)
 
 
+def typed_orders(orders_raw: DataFrame) -> DataFrame:
+    """All order rows, copies included, with their time read and their arrival position."""
+    return with_arrival(orders_raw).select(
+        require_not_null(F.col("order_id"), "order_id").alias("order_id"),
+        "connected_id", "store", F.col("group_label").alias("group"), "university", "grade",
+        "graduation_year", "faculty", "type", "drink",
+        strict(parse_local_datetime("registered_at"), "registered_at", "order time").alias("ordered_at"),
+        *ARRIVAL)
+
+
 def distinct_orders(orders_raw: DataFrame, stores: StoreDim) -> DataFrame:
     """All de-duplicated orders, before any store filter, with arrival columns kept.
 
@@ -36,13 +46,7 @@ def distinct_orders(orders_raw: DataFrame, stores: StoreDim) -> DataFrame:
     an archived order never counts twice.  Adds the store code and the
     person-day key.
     """
-    df = with_arrival(orders_raw).select(
-        require_not_null(F.col("order_id"), "order_id").alias("order_id"),
-        "connected_id", "store", F.col("group_label").alias("group"), "university", "grade",
-        "graduation_year", "faculty", "type", "drink",
-        strict(parse_local_datetime("registered_at"), "registered_at", "order time").alias("ordered_at"),
-        *ARRIVAL)
-    df = keep_first(df, ORDER_KEY, ARRIVAL)
+    df = keep_first(typed_orders(orders_raw), ORDER_KEY, ARRIVAL)
     df = stores.code_of(df, "store")
     return (df.withColumn("DU_id", person_day_key(F.col("ordered_at"), F.col("connected_id"),
                                                       F.col("store_code")))
