@@ -1,6 +1,6 @@
 """Command line: full refresh, preview snapshot and period-close check.
 
-    python -m kissa refresh LANDING PUBLISHED [--publish-event] [--export DIR] [--export-start TS]
+    python -m kissa refresh LANDING PUBLISHED [--raw-files] [--publish-event] [--export DIR] [--export-start TS]
     python -m kissa preview LANDING OUT
     python -m kissa close PUBLISHED START END          (START, END as yyyymm)
 
@@ -15,6 +15,8 @@ import sys
 from kissa.jobs import Workspace
 from kissa.plans import close, refresh
 from kissa.session import build_session
+from kissa.sources.feeds import Feeds
+from kissa.sources.landed import LandedFeeds
 from kissa.sources.published import read_published
 
 
@@ -24,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="rebuild and publish every table")
     r.add_argument("landing")
     r.add_argument("published")
+    r.add_argument("--raw-files", action="store_true", help="LANDING holds CSV archives, exported tabs and form JSON")
     r.add_argument("--publish-event", action="store_true")
     r.add_argument("--export", default=None, help="folder for the per-store report export")
     r.add_argument("--export-start", default=None, help="export only reports after this time")
@@ -38,7 +41,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session("kissa")
     if args.command == "refresh":
-        result = refresh.full_refresh(Workspace(spark, args.landing, stage=True), args.published,
+        feeds = LandedFeeds if args.raw_files else Feeds
+        result = refresh.full_refresh(Workspace(spark, args.landing, stage=True, feeds=feeds), args.published,
                                       publish_event=args.publish_event, export_root=args.export,
                                       export_start=args.export_start)
         result.to_frame(spark).show(truncate=False)
@@ -54,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     meetups = read_published(spark, args.published, "meetup")
     views = read_published(spark, args.published, "mcs")
     close.period_close_status(orders, meetups, views, period).show(truncate=False)
-    close.pending_by_store(meetups, period).orderBy("is_total", "store_code").show(100, truncate=False)
+    pending = close.pending_by_store(meetups, period).orderBy("is_total", "store_code")
+    pending.show(pending.count(), truncate=False)
     return 0
 
 

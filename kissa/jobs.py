@@ -11,7 +11,7 @@ they need instead of recomputing them.
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +22,18 @@ from kissa.plans import analytics, audits, close, companies, events, forecast, i
 from kissa.plans import prediction, profiles, refresh, reports, restatements, returns, sheets, standings
 from kissa.session import scratch_path
 from kissa.sources.feeds import Feeds
+from kissa.sources.landed import LandedFeeds
 from kissa.sources.published import new_run_id, publish, read_published
 
 
 class Workspace:
     """Feeds and derived tables of one landing folder."""
 
-    def __init__(self, spark: SparkSession, root: str, stage: bool = False):
+    def __init__(self, spark: SparkSession, root: str, stage: bool = False, feeds: type[Feeds] = Feeds):
         self.spark = spark
         self.root = root
         self.stage = stage
-        self.feeds = Feeds(spark, root)
+        self.feeds = feeds(spark, root)
         self.built: dict[str, DataFrame] = {}
 
     def _staged(self, df: DataFrame) -> DataFrame:
@@ -457,6 +458,21 @@ def full_refresh(spark, root, out_root: str | None = None, publish_event: bool =
     return refresh.full_refresh(ws, out_root, publish_event=publish_event).to_frame(spark)
 
 
+def landed_refresh(spark, root, out_root: str | None = None):
+    """Rebuild and publish every table from a folder of raw files; the rows of each table per store name."""
+    ws = Workspace(spark, root, stage=True, feeds=LandedFeeds)
+    out_root = out_root or scratch_path(spark, "published")
+    refresh.full_refresh(ws, out_root)
+    return store_row_counts(ws.built)
+
+
+def store_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per table and store name, as written; null is a name of its own."""
+    return reduce(DataFrame.unionByName, [
+        table.groupBy("store").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "store", "row_count")
+        for name, table in tables.items()])
+
+
 def preview_snapshot(spark, root, out_root: str | None = None):
     """Write every built table to its own Parquet folder; one size row per table."""
     ws = Workspace(spark, root, stage=True)

@@ -14,13 +14,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kissa.plans import marts, profiles, reports
-from kissa.sources.published import new_run_id, publish, write_per_store
+from kissa.sources.published import new_run_id, publish, read_published, write_per_store
 
 log = logging.getLogger(__name__)
 
@@ -114,6 +115,7 @@ def full_refresh(ws, out_root: str, publish_event: bool = False, as_of: date | N
                 status = "built"
             else:
                 rows = publish(df, out_root, name, result.run_id)
+                df = read_published(df.sparkSession, out_root, name)  # what follows needn't build it again
                 status = "written"
             ws.built[name] = df
             result.rows.append((name, status, rows))
@@ -140,19 +142,23 @@ def _reason(exc: Exception) -> str:
     return next(iter(str(exc).splitlines()), "") or type(exc).__name__
 
 
+# Tables with the code that an unmapped store name gets in them.
+UNMAPPED = {"meetup": None, "report_new": None, "goal": 0, "shiruru": 0}
+
+
 def _report_unmapped(ws) -> dict[str, list[str]]:
-    """Distinct store names per feed that found no store code, logged as warnings."""
-    from kissa.jobs import unmapped_store_audit
-    try:
-        rows = unmapped_store_audit(ws.spark, ws.root).collect()
-    except Exception as exc:
-        log.warning("unmapped store check failed: %s", _reason(exc))
+    """Distinct store names per built table that found no store code, logged as warnings."""
+    tables = {name: (ws.built[name], code) for name, code in UNMAPPED.items() if name in ws.built}
+    if "order" in ws.built:
+        tables["order"] = ws.distinct_orders, None  # the published table holds mapped stores only
+    if not tables:
         return {}
-    found: dict[str, list[str]] = {}
-    for row in rows:
-        found.setdefault(row["feed"], []).append(row["store"])
-    for feed_name, names in sorted(found.items()):
-        log.warning("%s: store names without a code: %s", feed_name, sorted(names))
+    names = reduce(DataFrame.unionByName, [
+        table.where(F.col("store").isNotNull() & F.col("store_code").eqNullSafe(F.lit(code)))
+        .select(F.lit(name).alias("feed"), "store").distinct() for name, (table, code) in tables.items()])
+    found = {row["feed"]: sorted(row["stores"]) for row in names.groupBy("feed").agg(F.collect_set("store").alias("stores")).collect()}
+    for feed_name, stores in sorted(found.items()):
+        log.warning("%s: store names without a code: %s", feed_name, stores)
     return found
 
 

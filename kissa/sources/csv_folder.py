@@ -33,6 +33,22 @@ ORDER_HEADERS = {
     "大学/キャンパス": "university", "学年": "grade", "卒年": "graduation_year", "学部・学科": "faculty",
     "タイプ": "type", "登録日": "registered_at", "ドリンク": "drink",
 }
+# The same for reservations and hosted events, whose archives are all in code page 932.
+RESERVATION_HEADERS = {
+    "予約ID": "event_id", "イベント日": "event_day", "イベント時間": "event_time", "結合ID": "connected_id",
+    "会員ID": "member_id", "店舗名": "store", "企業名": "company", "開催形式": "meetup_type", "参加可否": "status",
+    "キャンセル有無": "cancel_note", "予約したきっかけ": "reservation_reason", "学年": "grade",
+    "入学年月": "enrollment_year_month", "予約日": "reservation_day", "卒業年月": "graduation_year_month",
+    "大学": "university", "文理": "bunri", "学部": "faculty", "専攻": "major", "性別": "gender", "出身地": "hometown",
+    "満足度": "satisfaction", "参加経由": "reservation_way", "注力可否": "pickup", "部活ID": "bukatsu_id",
+}
+EVENT_HEADERS = {
+    "予約ID": "event_id", "予約日": "event_day", "開始時間": "start_time", "終了時間": "end_time",
+    "お客様企業名": "company", "店舗名": "store", "開催状態": "status", "予約形態": "event_type",
+    "企業様人数": "company_attendance", "学生参加枠": "student_attendance_max", "対象卒年(Meetup)": "target",
+    "タイプ(Meetup)": "meetup_type", "学生予約人数": "student_reserved", "学生参加人数": "student_attendance",
+    "作成日": "created_at", "キャンセル日": "canceled_at", "注力可否": "pickup",
+}
 # Output column order of the order archive.
 ORDER_COLUMNS = ["order_id", "connected_id", "store", "group_label", "university", "grade",
                  "graduation_year", "faculty", "type", "registered_at", "drink"]

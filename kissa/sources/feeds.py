@@ -53,5 +53,8 @@ class Feeds:
         if name.startswith("_") or name not in schemas.FEEDS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_feed(self.spark, self.root, name)
+            self._cache[name] = self.read(name)
         return self._cache[name]
+
+    def read(self, name: str) -> DataFrame:
+        return read_feed(self.spark, self.root, name)

@@ -1,9 +1,12 @@
-"""Read landed pages of form responses, as the form service returns them.
+"""Read landed pages of form responses and the form's item list, as the form service returns them.
 
 Each page is one JSON document ``{"responses": [...], "nextPageToken": ...}``
 of at most a few thousand responses; a page may hold none.  Answers are a map
 from question id to the answer, whose text values sit under
 ``textAnswers.answers``.
+
+The item list is one JSON document ``{"items": [...]}`` in the form's order. An item is a
+question, a page break or plain text, by which of their fields it has.
 """
 
 from __future__ import annotations
@@ -24,6 +27,18 @@ RESPONSE = StructType([
 ])
 PAGE = StructType([StructField("responses", ArrayType(RESPONSE), True),
                    StructField("nextPageToken", StringType(), True)])
+ITEM = ("struct<title:string, pageBreakItem:map<string,string>, "
+        "questionItem:struct<question:struct<questionId:string>>>")
+
+
+def read_items(spark: SparkSession, path: str) -> DataFrame:
+    """(position, title, kind, question_id) of the form's items; positions count from 0."""
+    form = spark.read.schema(f"items array<{ITEM}>").option("multiLine", True).json(path)
+    items = form.select(F.posexplode("items").alias("position", "item"))
+    kind = (F.when(F.col("item.questionItem").isNotNull(), "question")
+            .when(F.col("item.pageBreakItem").isNotNull(), "page_break").otherwise("text"))
+    return items.select(F.col("position").cast("long").alias("position"), "item.title", kind.alias("kind"),
+                        F.col("item.questionItem.question.questionId").alias("question_id"))
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

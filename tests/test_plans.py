@@ -17,16 +17,14 @@ def test_marts_stay_in_the_jvm(spark, sf001):
 
 
 def test_store_lookup_is_broadcast_and_dedup_limits_map_side(spark, sf001):
-    df = jobs.order_table(spark, sf001)
-    df.write.format("noop").mode("overwrite").save()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert "WindowGroupLimit" in plan
+    plan = _plan(jobs.daily_visits(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "WindowGroupLimit" in plan
 
 
 def test_scan_prunes_columns(spark, sf001):
-    plan = jobs.daily_visits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "group_label" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+    read = _plan(jobs.daily_visits(spark, sf001)).split("ReadSchema: ")[1:]
+    orders = [schema.split("\n")[0] for schema in read if "connected_id" in schema.split("\n")[0]]
+    assert orders and not any(column in schema for schema in orders for column in ("group_label", "university", "drink"))
 
 
 def _unpartitioned_windows(plan: str) -> list[str]:
