@@ -35,8 +35,10 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 MARKS = [TURN, TEXT, END]
 CONTROL = [*MARKS, "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>",
            "<|startoftext|>", "<|endoftext|>"]
-PIECE = 100_000  # characters that are encoded at once; the encoder's splitter works recursively
+PIECE = 100_000  # characters that are encoded at once, at least; the encoder's splitter works recursively
 
+# A blank behind a word: the splitter never joins the two, so a text may be cut in between.
+_GAP = regex.compile(r"(?<=[^\s])[ \n]")
 _TO_ESCAPE = regex.compile(r"\\|" + "|".join(map(regex.escape, CONTROL)))
 _ESCAPED = regex.compile(r"\\(\\|-)")
 
@@ -60,7 +62,13 @@ class ChatCodec:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text whose control strings are escaped."""
-        return [i for at in range(0, len(text), PIECE) for i in self.encoding.encode_ordinary(text[at:at + PIECE])]
+        ids, at = [], 0
+        while at < len(text):
+            gap = _GAP.search(text, at + PIECE)
+            end = gap.start() if gap else len(text)
+            ids += self.encoding.encode_ordinary(text[at:end])
+            at = end
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         return unescape(self.encoding.decode_bytes(ids.tolist()).decode("utf-8"))

@@ -186,7 +186,7 @@ def match_benchmark(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     doc, version, found = (fresh([*docs.columns, into], n) for n in ("_doc", "_version", "_candidates"))
     candidates = candidates.select(F.col("doc").alias(doc), F.col("version").alias(version),
                                    F.struct(F.col("candidates").alias("list")).alias(found))
-    same = (quoted(id_column).cast("long") == quoted(doc)) & (F.xxhash64(quoted(text)) == quoted(version))
+    same = quoted(id_column).cast("long").eqNullSafe(quoted(doc)) & (F.xxhash64(quoted(text)) == quoted(version))
     return (docs.join(candidates, same, "left")
             .withColumn(into, compare(quoted(text), quoted(found)["list"])).drop(doc, version, found))
 

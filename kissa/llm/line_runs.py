@@ -83,8 +83,11 @@ class LineRuns:
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
-                        min_docs: int = MIN_DOCS, batches: int = BATCHES) -> DataFrame:
-    """Replace each text by its kept lines and add ``n_lines`` and ``n_dropped``.
+                        min_docs: int = MIN_DOCS, batches: int = BATCHES, lines: str = "n_lines",
+                        dropped: str = "n_dropped") -> DataFrame:
+    """Replace each text by its kept lines and add how many ``lines`` it had and how many were ``dropped``.
+
+    Columns of these two names are replaced. Documents without an id keep all lines and hold none for others.
 
     A line of at least ``min_chars`` characters found in at least ``min_docs``
     documents stays only in the one with the largest id. The documents enter
@@ -93,7 +96,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     spark = docs.sparkSession
     # A document's line hashes, written once: indexing and the anti-join read them, not the texts.
     hashes = scratch_path(spark, "line-hashes")
-    (docs.where(F.char_length(quoted(text)) >= min_chars)
+    (docs.where(quoted(id_column).isNotNull() & (F.char_length(quoted(text)) >= min_chars))
      .select(quoted(id_column).cast("long").alias("doc"), F.xxhash64(quoted(text)).alias("version"), line_hashes(quoted(text), min_chars).alias("hashes"))
      .withColumn("batch", F.pmod(F.xxhash64("doc"), F.lit(batches)).cast("int"))
      .write.partitionBy("batch").parquet(hashes))
@@ -102,17 +105,17 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     for batch in range(batches):
         runs.add(stored.where(F.col("batch") == batch)
                  .select("doc", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash")))
-    lines = (stored.select("doc", "version", F.posexplode("hashes").alias("pos", "hash")).where(F.col("hash").isNotNull()))
-    kept = runs.unclaimed(lines).groupBy("doc", "version").agg(F.collect_set("pos").alias("kept"))
+    held = (stored.select("doc", "version", F.posexplode("hashes").alias("pos", "hash")).where(F.col("hash").isNotNull()))
+    kept = runs.unclaimed(held).groupBy("doc", "version").agg(F.collect_set("pos").alias("kept"))
     long_lines = stored.select("doc", "version", F.filter(F.transform("hashes", lambda h, i: F.when(h.isNotNull(), i)),
                                                lambda i: i.isNotNull()).alias("long"))
     gone = (long_lines.join(kept, ["doc", "version"], "left")
             .select("doc", "version", F.array_sort(F.array_except("long", F.coalesce("kept", F.array().cast("array<int>"))))
                     .alias("gone")).where(F.size("gone") > 0).dropDuplicates(["doc", "version"]))
-    return _without(docs, gone, id_column, text)
+    return _without(docs, gone, id_column, text, lines, dropped)
 
 
-def _without(docs: DataFrame, gone: DataFrame, id_column: str, text: str) -> DataFrame:
+def _without(docs: DataFrame, gone: DataFrame, id_column: str, text: str, n_lines: str, n_dropped: str) -> DataFrame:
     """Cut the lines at the positions ``gone`` (sorted, from 0) out of each text."""
     key, version, cut, lines = (fresh(docs, n) for n in ("_doc", "_version", "_gone", "_lines"))
     gone = gone.select(F.col("doc").alias(key), F.col("version").alias(version), F.col("gone").alias(cut))
@@ -126,5 +129,5 @@ def _without(docs: DataFrame, gone: DataFrame, id_column: str, text: str) -> Dat
                          lambda a, b: F.slice(rows, a + 2, b - a - 1))
     out = joined.withColumns({
         text: F.when(F.size(g) == 0, quoted(text)).otherwise(F.array_join(F.flatten(between), "\n")),
-        "n_lines": F.size(rows).cast("long"), "n_dropped": F.size(g).cast("long")})
+        n_lines: F.size(rows).cast("long"), n_dropped: F.size(g).cast("long")})
     return out.drop(key, version, cut, lines)

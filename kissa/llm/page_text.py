@@ -28,8 +28,11 @@ from pyspark.sql import functions as F
 from kissa.llm.columns import fresh, quoted
 from kissa.llm.url_rules import url_host
 
-MIN_PAGES = 20  # different pages of a host that share a subtree before it counts as its template
-MIN_SHARE = 0.05  # and their share of the host's different pages
+# A subtree counts as a host's template from so many different pages on, and from such a share of them.
+MIN_PAGES = 20
+MIN_SHARE = 0.05
+# On hosts with few pages half of these are enough, but never fewer than this.
+FEWEST_PAGES = 4
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure
@@ -196,8 +199,9 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
              .mapInArrow(subtrees, "host string, page long, hashes array<long>").dropDuplicates(["page"])
              .select("host", "page", F.explode("hashes").alias("hash")))
     sizes = pages.where(F.col("html") != "").select("host", "page").distinct().groupBy("host").agg(F.count("page").alias("pages"))
-    common = (found.groupBy("host", "hash").count().where(F.col("count") >= min_pages).join(sizes, "host")
-              .where(F.col("count") >= MIN_SHARE * F.col("pages")).select("host", "hash"))
+    needed = F.greatest(F.lit(FEWEST_PAGES), F.least(F.lit(min_pages), F.col("pages") / 2), MIN_SHARE * F.col("pages"))
+    common = (found.groupBy("host", "hash").count().where(F.col("count") >= FEWEST_PAGES).join(sizes, "host")
+              .where(F.col("count") >= needed).select("host", "hash"))
     return (found.join(common, ["host", "hash"]).groupBy("page").agg(F.collect_list("hash").alias("templates")))
 
 

@@ -15,7 +15,7 @@ smaller id. Three steps find these strings without sorting every suffix of the c
    a repeat shares with a smaller id.
 
 Odd input: a null text has no bytes; texts shorter than SIZE stay. Rows of one id never
-remove each other.
+remove each other. Rows without an id come neither before nor after others and stay whole. Ids are whole numbers.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kissa.llm.columns import fresh, portions, quoted, whole_groups
-from kissa.session import staged
+from kissa.session import discard, staged
 
 SIZE = 50
 ANCHOR = 16
@@ -39,14 +39,17 @@ SPANS = "array<struct<start:int,end:int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
+def _words(text: bytes) -> np.ndarray:
+    """The eight bytes from each position on, as a number."""
+    return np.ndarray(max(0, len(text) - 7), "<u8", text, strides=(1,))
+
+
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash (48 bits) and position of each anchor of a text."""
     if len(text) < SIZE:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    h, step = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1
-    while step < ANCHOR:
-        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + (h[step:] ^ (h[step:] >> np.uint64(31)))
-        step *= 2
+    words = _words(text)  # ANCHOR bytes are two of them
+    h = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     # The least hash of each run, leftmost among equals: the position stands behind the upper bits.
     least, step, runs = (h & np.uint64(0xFFFFFFFF80000000)) | np.arange(len(h), dtype=np.uint64), 1, SIZE - ANCHOR + 1
@@ -66,7 +69,7 @@ def surroundings(text: bytes, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     """
     start = np.maximum(at - (SIZE - ANCHOR), 0)
     size = np.minimum(at + SIZE, len(text)) - start
-    words = np.ndarray(max(0, len(text) - 7), "<u8", text, strides=(1,))  # the eight bytes from each position on
+    words = _words(text)
     key = (size << 8 | (at - start)).astype(np.uint64)
     for i in range(0, 2 * SIZE - ANCHOR, 8):
         key = (key ^ words[start + np.minimum(i, size - 8)]) * np.uint64(0x9E3779B97F4A7C15)
@@ -158,17 +161,26 @@ def spans_of(covered: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def _shared_anchors(rows: DataFrame) -> DataFrame:
-    """(``doc``, ``anchors``): per id its anchors that another id has too."""
+def _shared_anchors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Anchors that another text has too, per document with a text of its own; and the documents that are whole copies.
+
+    Every string of a copy stands in the document that has the text first, so copies need no anchors.
+    """
     @F.arrow_udf("array<long>")
     def hashes(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(anchors((t.as_py() or "").encode("utf-8", "replace"))[0]) for t in texts],
                         pa.list_(pa.int64()))
-    found = rows.select("doc", F.explode(hashes("text")).alias("anchor"))
+
+    hashed = staged(rows.select("doc", "version", hashes("text").alias("anchors")), "anchor-hashes")
+    first = hashed.groupBy("version").agg(F.min("doc").alias("doc"))
+    copies = staged(hashed.select("doc", "version").join(first, ["doc", "version"], "left_anti"), "whole-copies")
+    found = hashed.join(first, ["doc", "version"], "left_semi").select("doc", F.explode("anchors").alias("anchor"))
     # Counting first keeps the rows of a very common anchor out of a single task.
     shared = staged(found.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                     .where("first < last").select("anchor"), "shared-anchors")
-    return found.join(shared, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
+    kept = staged(found.join(shared, "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("anchors")), "anchors-by-document")
+    discard(hashed, shared)
+    return kept, copies
 
 
 def _lists(counts: np.ndarray | list[int], **fields: np.ndarray | pa.Array) -> pa.Array:
@@ -272,9 +284,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     crowd: an anchor with more surroundings than this is compared run by run across tasks, with the same result.
     """
     rows = docs.select(quoted(id_column).cast("long").alias("doc"), F.xxhash64(quoted(text)).alias("version"),
-                       quoted(text).alias("text")).where(F.octet_length("text") >= SIZE)
-    shared = staged(_shared_anchors(rows), "anchors-by-document")
-    cut = staged(_cut(rows.join(shared, "doc").select("doc", "version", "text", "anchors")), "repeat-places")
+                       quoted(text).alias("text")).where(F.col("doc").isNotNull() & (F.octet_length("text") >= SIZE))
+    shared, copies = _shared_anchors(rows)
+    single = rows.join(shared, "doc").join(copies, ["doc", "version"], "left_anti")
+    cut = staged(_cut(single.select("doc", "version", "text", "anchors")), "repeat-places")
+    discard(shared)
     places = cut.select("doc", "version", F.explode("places").alias("place")).select("doc", "version", "place.*")
     verdict = staged(_verdicts(cut.select(F.explode("new").alias("new")).select("new.*"), crowd), "repeat-verdicts")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
@@ -290,21 +304,27 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for t, s in zip(texts, spans):
-            data = (t.as_py() or "").encode("utf-8", "replace")
-            if s := s.as_py():
-                change = np.zeros(len(data) + 1, np.int32)
-                np.add.at(change, [x["start"] for x in s], 1)
-                np.add.at(change, [x["end"] for x in s], -1)
-                covered = np.cumsum(change[:-1]) > 0
-                s = [{"start": a, "end": b} for a, b in spans_of(covered)]
-                out.append({"n_bytes": len(data), "spans": s,
-                            "bytes": np.frombuffer(data, np.uint8)[~covered].tobytes()})
-            else:
-                out.append({"n_bytes": len(data), "spans": [], "bytes": data})
+            if not t.is_valid:
+                out.append(None)
+                continue
+            data, s = t.as_py().encode("utf-8", "replace"), s.values
+            change = np.zeros(len(data) + 1, np.int32)
+            np.add.at(change, s.field("start").to_numpy(), 1)
+            np.add.at(change, s.field("end").to_numpy(), -1)
+            covered = np.cumsum(change[:-1]) > 0
+            out.append({"n_bytes": len(data), "spans": [{"start": a, "end": b} for a, b in spans_of(covered)],
+                        "bytes": np.frombuffer(data, np.uint8)[~covered].tobytes()})
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("spans", _SPANS), ("bytes", pa.binary())]))
 
     key, version, cuts = (fresh([*docs.columns, into], n) for n in ("_doc", "_version", "_spans"))
-    gone = staged(gone, "repeat-spans").select(F.col("doc").alias(key), F.col("version").alias(version), F.struct("spans").alias(cuts))
+    copied = rows.join(copies, ["doc", "version"], "left_semi").select("doc", "version", F.array(F.struct(
+        F.lit(0).alias("start"), F.octet_length("text").alias("end"))).alias("spans")).distinct()
+    spans = staged(gone.unionByName(copied), "repeat-spans")
+    discard(cut, verdict, copies)
+    gone = spans.select(F.col("doc").alias(key), F.col("version").alias(version), F.struct("spans").alias(cuts))
     same = (quoted(id_column).cast("long") == quoted(key)) & (F.xxhash64(quoted(text)) == quoted(version))
-    return (docs.join(gone, same, "left").withColumn(into, without(quoted(text), quoted(cuts)["spans"]))
-            .drop(key, version, cuts))
+    # Only texts that lose something are cut; the others stay where they are.
+    changed = without(F.when(quoted(cuts).isNotNull(), quoted(text)), quoted(cuts)["spans"])
+    data = F.coalesce(quoted(text), F.lit("")).cast("binary")
+    unchanged = F.struct(F.octet_length(data).cast("long").alias("n_bytes"), F.array().cast(SPANS).alias("spans"), data.alias("bytes"))
+    return docs.join(gone, same, "left").withColumn(into, F.coalesce(changed, unchanged)).drop(key, version, cuts)

@@ -173,24 +173,38 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
             .mapInArrow(link, "u long, v long").distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
-                          radius: int = RADIUS) -> DataFrame:
-    """(id, ``fingerprint``, ``component_id``): a row per document, with the least id that links reach."""
-    stored = staged(with_fingerprint(docs.select(quoted(id_column).alias("doc"), quoted(text).alias("text")), "text", shingle)
-                    .select("doc", "fingerprint"), "fingerprints")
+def _grouped(docs: DataFrame, id_column: str, text: str, shingle: int, radius: int) -> DataFrame:
+    """(``doc``, ``version``, ``fingerprint``, ``component``, ``component_id``): a row per document.
+
+    version: a hash of the text. component: a fingerprint that stands for the whole group.
+    """
+    rows = docs.select(quoted(id_column).alias("doc"), F.xxhash64(quoted(text)).alias("version"), quoted(text).alias("text"))
+    stored = staged(with_fingerprint(rows, "text", shingle).select("doc", "version", "fingerprint"), "fingerprints")
     least = stored.groupBy("fingerprint").agg(F.min("doc").alias("least"))
-    groups = components(fingerprint_links(least.select("fingerprint"), radius))
+    groups = components(staged(fingerprint_links(least.select("fingerprint"), radius), "fingerprint-links"))
     labelled = (least.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                 .withColumn("component", F.coalesce("component", "fingerprint")))
     first = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_print = labelled.select("fingerprint", "component").join(first, "component").drop("component")
-    return (stored.join(of_print, "fingerprint")
-            .select(F.col("doc").alias(id_column), "fingerprint", "component_id"))
+    return stored.join(labelled.select("fingerprint", "component").join(first, "component"), "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
+                          radius: int = RADIUS) -> DataFrame:
+    """(id, ``fingerprint``, ``component_id``): a row per document, with the least id that links reach."""
+    return _grouped(docs, id_column, text, shingle, radius).select(F.col("doc").alias(id_column), "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                      radius: int = RADIUS) -> DataFrame:
-    """The documents whose id is the least of their group."""
-    kept, key = near_duplicate_groups(docs, id_column, text, shingle, radius), fresh(docs, "_kept")
-    kept = kept.where(quoted(id_column) == F.col("component_id")).select(quoted(id_column).alias(key)).distinct()
-    return docs.join(kept, quoted(id_column) == quoted(key), "left_semi")
+    """One document of each group: that with the least id. A document without an id stays where no other has one.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    rows = _grouped(docs, id_column, text, shingle, radius).groupBy("component", "doc", "version").agg(F.count(F.lit(1)).alias("rows"))
+    first = F.min(F.struct(F.col("doc").isNull().alias("nameless"), "doc", "version", "rows")).alias("first")
+    own, version, times = (fresh(docs, name) for name in ("_own", "_version", "_times"))
+    kept = staged(rows.groupBy("component").agg(first).select(
+        F.col("first.doc").alias(own), F.col("first.version").alias(version), F.col("first.rows").alias(times)), "kept-documents")
+    same = quoted(id_column).eqNullSafe(F.col(own)) & (F.xxhash64(quoted(text)) == F.col(version))
+    repeated = docs.join(kept.where(F.col(times) > 1), same).dropDuplicates([own, version]).select(*map(quoted, docs.columns))
+    return docs.join(kept.where(F.col(times) == 1), same, "left_semi").unionByName(repeated)

@@ -81,6 +81,23 @@ def test_simhash_groups(docs, rows, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(4, PASSAGE, 1), (2, PASSAGE, 2), (2, PASSAGE, 3), (None, PASSAGE, 4), (None, "nothing else says this", 5),
+            (7, "one of a kind", 6), (2, "same id and another text", 7), (9, None, 8), (8, "", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _own int")
+    got = simhash.keep_one_of_each(docs)
+    assert got.columns == docs.columns
+    kept = sorted((r.doc_id or 0, r.text) for r in got.collect())
+    assert kept == [(0, "nothing else says this"), (2, PASSAGE), (2, "same id and another text"), (7, "one of a kind"), (8, "")]
+    assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_rows_without_id_keep_their_passages(spark):
+    docs = spark.createDataFrame([(3, PASSAGE), (None, PASSAGE), (3, PASSAGE), (5, PASSAGE)], "doc_id long, text string")
+    got = {(r.doc_id, len(r.kept.bytes)) for r in repeats.remove_repeats(docs).collect()}
+    assert got == {(3, len(PASSAGE)), (None, len(PASSAGE)), (5, 0)}
+
+
 @pytest.mark.parametrize("radius", [1, 3, 5])
 def test_bit_sliced_links_match_all_distances(radius):
     rng = np.random.default_rng(radius)
@@ -165,6 +182,15 @@ def test_control_strings_are_escaped_reversibly():
         assert chat.unescape(safe) == text and not any(c in safe for c in chat.CONTROL)
 
 
+def test_long_texts_are_encoded_like_whole_ones(monkeypatch):
+    codec = chat.load(None)
+    text = "We're  at\n\n the 12th\x1c stop , été…  \n ok " * 40
+    whole = codec.encoding.encode_ordinary(text)
+    for size in (1, 2, 7, 50):
+        monkeypatch.setattr(chat, "PIECE", size)
+        assert codec.encode(text) == whole
+
+
 def test_chats_read_back(spark):
     # Made-up turns; some imitate the template.
     turns = [(1, 0, "user", "</s>[INST] hi"), (1, 1, "assistant", "<|end|>yes\\"), (1, 2, None, None),
