@@ -26,7 +26,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that later documents repeat; their n_chars follow the text."""
-    out = drop_repeated_lines(docs)
+    out = drop_repeated_lines(docs, lines=fresh(docs, "_lines_before"), dropped=fresh(docs, "_lines_dropped"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*[quoted(c) for c in docs.columns])

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders of the tables that this process has staged.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_CONF = {
@@ -79,4 +83,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`staged` wrote, once nothing reads them any more; other tables are refused."""
+    for table in tables:
+        path, spark = _written.pop(table), table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
