@@ -20,7 +20,7 @@ from kissa.functions.datetime import parse_local_datetime
 from kissa.operators.stores import PUBLISHED_MAX_CODE, StoreDim
 from kissa.plans import analytics, audits, close, companies, events, forecast, identity, lineage, marts, meetups, orders
 from kissa.plans import prediction, profiles, refresh, reports, restatements, returns, sheets, standings
-from kissa.session import scratch_path
+from kissa.session import scratch_path, staged
 from kissa.sources.feeds import Feeds
 from kissa.sources.landed import LandedFeeds
 from kissa.sources.published import new_run_id, publish, read_published
@@ -193,7 +193,9 @@ def monthly_person_days(spark, root):
 
 
 def approx_monthly_person_days(spark, root):
-    return orders.approx_monthly_person_days(_ws(spark, root).orders_wide)
+    """Approximate person-days per month, from sketches that are stored per day and store."""
+    sketches = staged(orders.person_day_sketches(_ws(spark, root).distinct_orders), "person-day-sketches")
+    return orders.approx_monthly_person_days(sketches)
 
 
 def approx_daily_visit_quantiles(spark, root):
@@ -344,7 +346,7 @@ def pending_by_store(spark, root, start: str | None = None, end: str | None = No
 
 
 def period_close_status(spark, root, start: str | None = None, end: str | None = None):
-    ws = _ws(spark, root)
+    ws = Workspace(spark, root, stage=True)
     period, root, run = _period(ws, start, end), scratch_path(spark, "period-close"), new_run_id()
     tables = {"order": ws.order_table, "meetup": ws.meetup_table, "mcs": ws.views_table}
     for name, table in tables.items():
@@ -501,4 +503,4 @@ def return_prediction(spark, root, cutoff: date | None = None):
 def visit_forecast(spark, root):
     """Person-day forecast per in-scope store for the 28 days after the latest order."""
     ws = _ws(spark, root)
-    return forecast.visit_forecast(ws.daily_visits, ws.daily_goal_table, ws.stores, ws.latest_day)
+    return forecast.visit_forecast(staged(ws.daily_visits, "daily-visits"), ws.daily_goal_table, ws.stores, ws.latest_day)

@@ -85,11 +85,20 @@ def monthly_person_days(orders_wide: DataFrame) -> DataFrame:
             .agg(F.count_distinct("DU_id").alias("DU")))
 
 
-def approx_monthly_person_days(orders_wide: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Person-days per month and store from a HyperLogLog++ sketch (fixed memory per group)."""
+def person_day_sketches(orders_wide: DataFrame, precision: int = 14) -> DataFrame:
+    """A distinct-count sketch of the person-days of each day and store, to be stored and merged later.
+
+    precision: a sketch has at most 2**precision registers, which here means an error below 1 %.
+    """
     return (orders_wide.where(F.col("ordered_at").isNotNull() & F.col("store_code").isNotNull())
-            .groupBy(month_start("ordered_at").alias("month"), "store_code")
-            .agg(F.approx_count_distinct("DU_id", rsd).cast("long").alias("DU_approx")))
+            .groupBy(F.to_date("ordered_at").alias("date"), "store_code")
+            .agg(F.hll_sketch_agg("DU_id", precision).alias("person_days")))
+
+
+def approx_monthly_person_days(sketches: DataFrame) -> DataFrame:
+    """Person-days per month and store from the days' sketches alone, without reading an order."""
+    return (sketches.groupBy(month_start("date").alias("month"), "store_code")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("person_days")).alias("DU_approx")))
 
 
 def approx_daily_visit_quantiles(daily: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -125,9 +125,8 @@ def full_refresh(ws, out_root: str, publish_event: bool = False, as_of: date | N
     result.unmapped = _report_unmapped(ws)
     if export_root is not None and "report_new" in ws.built:
         try:
-            export = reports.store_report_export(ws.built["report_new"], ws.feeds.form_responses,
-                                                 ws.feeds.form_items, export_start)
-            write_per_store(export, export_root)
+            export = reports.export_rows(ws.built["report_new"], ws.feeds.form_responses, ws.feeds.form_items, export_start)
+            write_per_store(export, export_root, order=reports.EXPORT_ORDER)
         except Exception as exc:
             result.errors["store_report"] = _reason(exc)
     return result

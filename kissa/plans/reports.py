@@ -179,9 +179,19 @@ def report_vs_order_reconciliation(reports: DataFrame, orders_wide: DataFrame) -
         "difference", F.col("reported_customers") - F.col("orders"))
 
 
+EXPORT_COLUMNS = ["store_code", "responseId", "header", "question_id", "value"]
+# Order of a store's rows in its export: by submission, then as the headers stand in a report.
+EXPORT_ORDER = ["_submitted", "responseId", "_place"]
+
+
 def store_report_export(reports: DataFrame, responses: DataFrame, items: DataFrame,
                         start: str | None = None) -> DataFrame:
-    """Per-store report export in long form: (store, response, header, question id, value).
+    """Per-store report export in long form: (store, response, header, question id, value)."""
+    return export_rows(reports, responses, items, start).select(*EXPORT_COLUMNS)
+
+
+def export_rows(reports: DataFrame, responses: DataFrame, items: DataFrame, start: str | None = None) -> DataFrame:
+    """The rows of :func:`store_report_export` with the columns that order them.
 
     Common columns come first under Japanese headers, as text.  Each store then
     gets its own section's questions that anyone in the form answered; a
@@ -195,11 +205,11 @@ def store_report_export(reports: DataFrame, responses: DataFrame, items: DataFra
         "timestamp": render_datetime("timestamp"), "shift-in_at": render_datetime("shift-in_at"),
     }
     common = kept.select(
-        "store_code", "responseId",
-        F.explode(F.array(*[F.struct(F.lit(header).alias("header"),
+        "store_code", "responseId", F.col("timestamp").alias("_submitted"),
+        F.posexplode(F.array(*[F.struct(F.lit(header).alias("header"),
                                      as_text.get(col, F.col(col).cast("string")).alias("value"))
-                            for col, header in EXPORT_HEADERS])).alias("_h"))
-    common = common.select("store_code", "responseId", F.col("_h.header").alias("header"),
+                            for col, header in EXPORT_HEADERS])).alias("_place", "_h"))
+    common = common.select("store_code", "responseId", "_submitted", "_place", F.col("_h.header").alias("header"),
                            F.lit(None).cast("string").alias("question_id"), F.col("_h.value").alias("value"))
 
     answers = responses.select(F.col("response_id").alias("responseId"),
@@ -210,8 +220,8 @@ def store_report_export(reports: DataFrame, responses: DataFrame, items: DataFra
     store_questions = (form_sections(items).where(F.col("section") > 0)
                        .join(answered, on="question_id", how="left_semi")
                        .select(F.col("section").alias("store_code"), "question_id",
-                               F.col("title").alias("header")))
-    slots = kept.select("store_code", "responseId").join(store_questions, on="store_code")
+                               F.col("title").alias("header"), (len(EXPORT_HEADERS) + F.col("position")).cast("int").alias("_place")))
+    slots = kept.select("store_code", "responseId", F.col("timestamp").alias("_submitted")).join(store_questions, on="store_code")
     per_store = (slots.join(answers, on=["responseId", "question_id"], how="left")
-                 .select("store_code", "responseId", "header", "question_id", "value"))
+                 .select("store_code", "responseId", "_submitted", "_place", "header", "question_id", "value"))
     return common.unionByName(per_store)

@@ -1,12 +1,9 @@
 """Daily visits maintained over order files arriving as a stream.
 
-A Structured Streaming query watches a landing folder and hands each new
-file to the incremental order merge through ``foreachBatch``.  The merge is
-keyed by the micro-batch's files, so a micro-batch replayed after a restart
-from the streaming checkpoint is recognised and not merged twice, and a
-repeated order in a later file never counts twice.  Daily visits are then the
-daily-visit aggregation of the merged orders, so a late order lands on its
-own, earlier day.
+Of the rows that repeat an order the first by arrival counts: archive files by name, then the live
+sheet. Files may be read in any order, so each order's state is its first row by that position and
+not by the time of reading. A repeated order thus never counts twice, a copy that names another
+store gives way when the first row turns up later, and a late order lands on its own, earlier day.
 """
 
 from __future__ import annotations
@@ -15,38 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kissa import schemas
+from kissa.operators.ordering import ARRIVAL
 from kissa.operators.stores import StoreDim
-from kissa.plans.orders import daily_visits
-from kissa.streaming.incremental import OrderLog
+from kissa.plans.orders import ORDER_KEY, daily_visits, typed_orders
+from kissa.streaming.keyed_state import current, follow
 
-
-def start_order_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
-                       stores: StoreDim, files_per_batch: int = 1):
-    """Start the streaming merge of landed order files; returns the running query."""
-    log = OrderLog(spark, state_root)
-    stream = (spark.readStream.schema(schemas.DRINK_ORDERS)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-              .withColumn("_landed", F.col("_metadata.file_name")))
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        files = sorted(r["_landed"] for r in batch.select("_landed").distinct().collect())
-        if files:
-            log.merge(batch.drop("_landed"), "+".join(files), stores)
-
-    return (stream.writeStream.foreachBatch(merge)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+STATE = ("connected_id string, order_id bigint, ordered_at timestamp_ntz, "
+         "first struct<_src:int,_file:string,line_no:bigint,store:string>")
 
 
 def stream_daily_visits(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                         stores: StoreDim, files_per_batch: int = 1) -> DataFrame:
-    """Run the stream over everything landed so far, then return daily visits of all merged orders.
-
-    A micro-batch of several files is merged in arrival order within itself,
-    so the result does not depend on ``files_per_batch``.
-    """
-    query = start_order_stream(spark, landing, state_root, checkpoint, stores, files_per_batch)
-    query.awaitTermination()
-    rows = OrderLog(spark, state_root).rows()
-    if rows is None:
-        return spark.createDataFrame([], "date date, store_code bigint, visit_total bigint, visit_du bigint")
-    return daily_visits(rows)
+    """Run the stream over everything landed so far, then return daily visits of all orders."""
+    stream = (spark.readStream.schema(schemas.DRINK_ORDERS).option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    first = F.min(F.struct(*ARRIVAL, "store")).alias("first")
+    follow(typed_orders(stream).groupBy(*ORDER_KEY).agg(first), state_root, checkpoint)
+    orders = current(spark, state_root, STATE, ORDER_KEY, F.min("first").alias("first"))
+    return daily_visits(stores.code_of(orders.select(*ORDER_KEY, "first.store"), "store"))

@@ -1,10 +1,8 @@
 """Free seats at events open for booking, kept while reservations and cancellations stream in.
 
 Two streaming queries keep the latest row of each reservation and of each event, latest by
-arrival (archive files by name, then the live sheet) and not by the time it was read. Spark's
-state store holds one row per key, and a maximum over the arrival position doesn't depend on
-how a stream is cut or which file comes first. Each micro-batch's changed keys are written to a
-folder of its own, which a replay after a stop writes anew, so no seat counts twice.
+arrival (archive files by name, then the live sheet) and not by the time it was read. So the board
+is the same however the streams are cut, and a restart counts no seat twice.
 
 The board joins the latest states that both folders hold. It can be read at any time.
 """
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from kissa import schemas
 from kissa.operators.ordering import ARRIVAL, with_arrival
 from kissa.plans.meetups import excluded_events, status_flags
+from kissa.streaming.keyed_state import current, follow
 
 # Status of an event that takes reservations.
 OPEN = "予約受付中"
@@ -47,38 +46,18 @@ def event_states(events: DataFrame) -> DataFrame:
             .agg(_latest(F.col("status"), F.col("company"), F.col("store"), F.col("student_attendance_max").alias("capacity"))))
 
 
-def _run(states: DataFrame, state: str, checkpoint: str) -> None:
-    """Write each micro-batch's changed keys, until everything that has landed is read."""
-    def write(changed: DataFrame, epoch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{state}/epoch={epoch}")
-
-    (states.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
-
-
 def follow_bookings(spark: SparkSession, landing: str, exclusions: DataFrame, root: str, files_per_batch: int = 100) -> None:
     """Bring the reservations' states under ``root`` up to date with the files in ``landing``."""
     stream = (spark.readStream.schema(schemas.MEETUP_RESERVATIONS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    _run(booking_states(stream, exclusions), f"{root}/bookings", f"{root}/_progress/bookings")
+    follow(booking_states(stream, exclusions), f"{root}/bookings", f"{root}/_progress/bookings")
 
 
 def follow_events(spark: SparkSession, landing: str, root: str, files_per_batch: int = 100) -> None:
     """Bring the events' states under ``root`` up to date with the files in ``landing``."""
     stream = (spark.readStream.schema(schemas.HOSTED_EVENTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    _run(event_states(stream), f"{root}/events", f"{root}/_progress/events")
-
-
-def _states(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
-    """The latest state of each key over all micro-batches; none before the first one."""
-    try:
-        found = spark.read.schema(schema).parquet(folder)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        found = spark.createDataFrame([], schema)
-    return found.groupBy(*keys).agg(F.max("latest").alias("latest"))
+    follow(event_states(stream), f"{root}/events", f"{root}/_progress/events")
 
 
 def board(bookings: DataFrame, events: DataFrame) -> DataFrame:
@@ -92,5 +71,6 @@ def board(bookings: DataFrame, events: DataFrame) -> DataFrame:
 
 def seat_board(spark: SparkSession, root: str) -> DataFrame:
     """The board as of the last micro-batches written under ``root``."""
-    return board(_states(spark, f"{root}/bookings", BOOKING_STATE, ["event_id", "member_id"]),
-                 _states(spark, f"{root}/events", EVENT_STATE, ["event_id"]))
+    latest = F.max("latest").alias("latest")
+    return board(current(spark, f"{root}/bookings", BOOKING_STATE, ["event_id", "member_id"], latest),
+                 current(spark, f"{root}/events", EVENT_STATE, ["event_id"], latest))

@@ -17,7 +17,7 @@ def test_approx_person_days_within_five_percent(spark, sf001):
     ws = Workspace(spark, sf001)
     exact = {(r.month, r.store_code): r.DU for r in ws.monthly_person_days.collect()}
     approx = {(r.month, r.store_code): r.DU_approx
-              for r in orders.approx_monthly_person_days(ws.orders_wide).collect()}
+              for r in orders.approx_monthly_person_days(orders.person_day_sketches(ws.distinct_orders)).collect()}
     assert exact.keys() == approx.keys()
     for key, value in exact.items():
         assert abs(approx[key] - value) <= math.ceil(0.05 * value), key

@@ -6,11 +6,12 @@ import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from kissa.sources.csv_folder import EmptyFolder, UndecodableFile, read_csv_folder
 from kissa.sources.form_pages import as_response_table, read_pages, response_answers
-from kissa.sources.published import new_run_id, publish, read_published, write_version
+from kissa.sources.published import new_run_id, publish, read_published, write_per_store, write_version
 
 HEADERS = {"名前": "name", "値": "value", "メモ": "memo"}
 
@@ -101,3 +102,21 @@ def test_csv_reader_enables_code_page_932_itself(spark):
     # Made-up row in code page 932.
     _write(folder, "a.csv", "名前,値\n髙橋,1\n", "cp932")
     assert [r.name for r in read_csv_folder(spark, folder, HEADERS).collect()] == ["髙橋"]
+
+
+def test_each_store_has_few_files_in_order(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, id % 40, 7) as store_code", "id * 7919 % 30011 as _at", "id as value")
+    before = spark.createDataFrame([(5, 1), (99, 2)], "store_code long, value long")
+    write_per_store(before, str(tmp_path / "out"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if a task had its fill
+    try:
+        write_per_store(rows, str(tmp_path / "out"), order=["_at"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    at = {r.value: r._at for r in rows.collect()}
+    folders = {f.name: sorted(f.glob("part-*.parquet")) for f in (tmp_path / "out").glob("store_code=*")}
+    assert len(folders) == 41 and sum(map(len, folders.values())) <= 41 + 8
+    assert len(folders["store_code=7"]) > 1  # two thirds of all rows
+    for name, files in folders.items():
+        values = [v for f in files for v in pq.ParquetFile(f).read().column("value").to_pylist()]
+        assert name == "store_code=99" or [at[v] for v in values] == sorted(at[v] for v in values)
