@@ -69,7 +69,7 @@ def measures(docs: DataFrame, text: str = "text", into: str = "quality") -> Data
             .alias("n_symbols"),
             F.size(lines).cast("long").alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            F.size(F.filter(w, lambda x: x.isin([form(word) for form in (str.lower, str.capitalize, str.upper) for word in STOP_WORDS]))).cast("long").alias("stop_words"),
+            F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).cast("long").alias("stop_words"),
             F.size(F.filter(w, lambda x: x.rlike(r"\p{L}"))).cast("long").alias("letter_words")),
     }).drop(words)
     s, c = quoted(windows), quoted(counts)
