@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from kissa.operators.stores import StoreDim
 from kissa.plans import close, marts, meetups, orders, profiles, reports
