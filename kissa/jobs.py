@@ -10,16 +10,18 @@ they need instead of recomputing them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kissa.functions.datetime import parse_local_datetime
 from kissa.operators.stores import PUBLISHED_MAX_CODE, StoreDim
-from kissa.plans import analytics, audits, close, companies, events, forecast, identity, lineage, marts, meetups, orders
-from kissa.plans import prediction, profiles, refresh, reports, restatements, returns, sheets, standings
+from kissa.plans import analytics, audits, close, companies, erasure, events, forecast, gaps, identity, invitations, lineage
+from kissa.plans import marts, meetups, orders, prediction, profiles, refresh, reports, restatements, returns
+from kissa.plans import sheets, standings
 from kissa.session import scratch_path, staged
 from kissa.sources.feeds import Feeds
 from kissa.sources.landed import LandedFeeds
@@ -29,7 +31,7 @@ from kissa.sources.published import new_run_id, publish, read_published
 class Workspace:
     """Feeds and derived tables of one landing folder."""
 
-    def __init__(self, spark: SparkSession, root: str, stage: bool = False, feeds: type[Feeds] = Feeds):
+    def __init__(self, spark: SparkSession, root: str, stage: bool = False, feeds: Callable[[SparkSession, str], Feeds] = Feeds):
         self.spark = spark
         self.root = root
         self.stage = stage
@@ -62,11 +64,11 @@ class Workspace:
 
     @cached_property
     def daily_visits(self) -> DataFrame:
-        return orders.daily_visits(self.orders_wide)
+        return orders.daily_visits(self.distinct_orders)
 
     @cached_property
     def monthly_person_days(self) -> DataFrame:
-        return orders.monthly_person_days(self.orders_wide)
+        return orders.monthly_person_days(self.distinct_orders)
 
     # Reservations and events
     @cached_property
@@ -88,6 +90,10 @@ class Workspace:
     def views_table(self) -> DataFrame:
         return sheets.views_table(self.feeds.view_counts)
 
+    @cached_property
+    def daily_views(self) -> DataFrame:
+        return sheets.daily_views(self.views_table)
+
     @cached_property
     def brochure_table(self) -> DataFrame:
         return sheets.brochure_table(self.feeds.brochure_actions, self.stores)
@@ -237,7 +243,7 @@ def home_store(spark, root):
 
 # Sheet marts
 def daily_views(spark, root):
-    return sheets.daily_views(_ws(spark, root).views_table)
+    return _ws(spark, root).daily_views
 
 
 def monthly_views(spark, root):
@@ -448,6 +454,12 @@ def unmapped_store_audit(spark, root):
     }, ws.stores)
 
 
+def feed_gaps(spark, root):
+    """Open days without orders or views, as stretches per store."""
+    ws = _ws(spark, root)
+    return gaps.feed_gaps({"orders": ws.daily_visits, "views": ws.daily_views}, gaps.open_days(ws.feeds.daily_targets, ws.stores))
+
+
 def store_dimension_check(spark, root):
     return audits.store_dimension_check(_ws(spark, root).feeds.stores)
 
@@ -468,6 +480,29 @@ def landed_refresh(spark, root, out_root: str | None = None):
     return store_row_counts(ws.built)
 
 
+def person_erasure(spark, root, requests: DataFrame, kept_root: str | None = None, out_root: str | None = None):
+    """Erase the persons in ``requests`` (connected_id); the addresses of the raw rows that went.
+
+    What is left of the feeds goes to ``kept_root``, and every table is rebuilt from it and published under
+    ``out_root``. Fails if a table can't be rebuilt or still has an erased id. The raw files and the earlier
+    versions of the tables stay as they are: their owner must delete them once this has succeeded.
+    """
+    kept_root = kept_root or scratch_path(spark, "kept-feeds")
+    out_root = out_root or scratch_path(spark, "published")
+    feeds = _ws(spark, root).feeds
+    ids = erasure.erased_ids(requests, feeds.meetup_reservations)
+    erased = erasure.erase_rows(feeds, ids, kept_root)
+
+    ws = Workspace(spark, root, stage=True, feeds=partial(erasure.KeptFeeds, kept=kept_root))
+    result = refresh.full_refresh(ws, out_root)
+    if not result.ok:
+        raise RuntimeError(f"tables not rebuilt, so they may still hold erased persons: {result.errors}")
+    published = dict(ws.built)
+    published["shiruru"] = published["shiruru"].where(F.col("member_id") != erasure.NO_MEMBER)
+    erasure.require_erased(ids, {name: getattr(ws.feeds, name) for name in erasure.HOLDERS} | published)
+    return erased
+
+
 def store_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per table and store name, as written; null is a name of its own."""
     return reduce(DataFrame.unionByName, [
@@ -500,6 +535,15 @@ def return_prediction(spark, root, cutoff: date | None = None):
     return returns.return_prediction(ws.distinct_orders, cutoff or ws.latest_day - timedelta(days=returns.HORIZON))
 
 
+def event_invitations(spark, root, n: int = invitations.INVITED, cutoff: date | None = None):
+    """Whom to invite to each upcoming event; by default as of 60 days before the latest reserved event."""
+    ws = Workspace(spark, root, stage=True)
+    if cutoff is None:
+        last = ws.meetup_table.agg(F.to_date(F.max("start_at"))).first()[0] or date.today()
+        cutoff = last - timedelta(days=invitations.HORIZON)
+    return invitations.event_invitations(_ws(spark, root).distinct_orders, ws.meetup_table, ws.event_table, cutoff, n)
+
+
 def visit_forecast(spark, root):
     """Person-day forecast per in-scope store for the 28 days after the latest order."""
     ws = _ws(spark, root)
