@@ -35,6 +35,15 @@ SCAN_PARTS = 100
 REMEMBERED = 1_000_000  # merged words that a worker keeps before it starts anew
 NO_PAIR = 1 << 60
 
+# Letters and digits of Unicode 16 that Python's tables may lack, as hexadecimal ranges.
+NEW_LETTERS = """1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B-1138B
+    1138E-1138E 11390-113B5 113B7-113B7 113D1-113D1 113D3-113D3 11BC0-11BE0 13460-143FA 16100-1611D 16D40-16D6C
+    18CFF-18CFF 1E5D0-1E5ED 1E5F0-1E5F0"""
+NEW_DIGITS = "10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA"
+# New capitals and their small letters.
+NEW_SMALL = {0xA7CB: 0x264, 0xA7DC: 0x19B, **{c: c + 1 for c in (0x1C89, 0xA7CC, 0xA7CE, 0xA7D2, 0xA7D4, 0xA7DA)},
+             **{c: c + 32 for c in range(0x10D50, 0x10D66)}, **{c: c + 27 for c in range(0x16EA0, 0x16EB9)}}
+
 
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in the vocabulary."""
@@ -43,6 +52,23 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+def within(char: str, ranges: str) -> bool:
+    return any(int(low, 16) <= ord(char) <= int(high, 16) for low, high in (r.split("-") for r in ranges.split()))
+
+
+def unknown(char: str) -> bool:
+    """Whether Python's tables lack the character."""
+    return unicodedata.category(char) == "Cn"
+
+
+@lru_cache(maxsize=None)
+def stand_in(char: str) -> str:
+    """A character of the same class that all tables have."""
+    if not unknown(char):
+        return char
+    return "a" if within(char, NEW_LETTERS) else "0" if within(char, NEW_DIGITS) else "\ue000"
+
+
 class WordBpe(dict):
     """Encoder and decoder of one vocabulary file; as a dict it maps each word to its packed ids."""
 
@@ -56,7 +82,8 @@ class WordBpe(dict):
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in [*self.ids.items(), *self.special.items()]}
-        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.split, self.places = word.findall, word.finditer
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.letters = byte_letters()
 
@@ -107,7 +134,11 @@ class WordBpe(dict):
     def words(self, text: str) -> list[str]:
         text = unicodedata.normalize("NFC", text)
         # Lower case goes character by character: no special form of a final sigma.
-        return self.split("".join(map(str.lower, text)) if "Σ" in text else text.lower())
+        small = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+        if small.isascii() or not any(map(unknown, set(small))):
+            return self.split(small)
+        small = small.translate(NEW_SMALL)
+        return [small[m.start():m.end()] for m in self.places("".join(map(stand_in, small)))]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as packed 32-bit integers."""

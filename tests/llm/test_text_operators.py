@@ -174,6 +174,16 @@ def test_tokens_match_the_tokenizer(docs, rows, empty):
     assert word_bpe.encode_texts(empty).count() == 0
 
 
+def test_every_character_is_split_as_by_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], word_bpe.VOCABULARY)
+    tokenizer, mine = Tokenizer.from_file(path), word_bpe.WordBpe(path)
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for i in range(0, len(characters), 4096):
+        text = "".join(f"a{c}1{c}-{c} {c}{c}" for c in characters[i:i + 4096])
+        want = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))
+        assert ["".join(mine.letters[b] for b in word.encode()) for word in mine.words(text)] == [word for word, _ in want]
+
+
 def test_control_strings_are_escaped_reversibly():
     rng = random.Random(3)
     for _ in range(500):
