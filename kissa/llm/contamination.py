@@ -118,7 +118,7 @@ def _compare(words: list[bytes], candidates: list[dict], window: int, slop: int)
     for c in candidates:
         item = [w.encode("utf-8") for w in c["words"]]
         length = min(window, len(item))
-        for shift in range(-slop, slop + 1):
+        for shift in range(-2 * slop, 2 * slop + 1):
             offset = c["offset"] + shift
             run = 0
             for i in range(max(0, -offset), min(len(item), len(words) - offset) + 1):
@@ -130,9 +130,13 @@ def _compare(words: list[bytes], candidates: list[dict], window: int, slop: int)
                 run = 0
         if slop:
             for s in range(len(item) - length + 1):
-                at = max(0, c["offset"] + s - slop)
-                if not Counter(item[s:s + length]) - Counter(words[at:c["offset"] + s + length + slop]):
-                    found.append({"item": c["id"], "start": at, "length": length, "near": True})
+                wanted = Counter(item[s:s + length])
+                for place in sorted(range(c["offset"] + s - 3 * slop, c["offset"] + s + 3 * slop + 1),
+                                    key=lambda at: abs(at - c["offset"] - s)):
+                    at = max(0, place - slop)
+                    if not wanted - Counter(words[at:max(0, place + length + slop)]):
+                        found.append({"item": c["id"], "start": at, "length": length, "near": True})
+                        break
     return [dict(t) for t in dict.fromkeys(tuple(f.items()) for f in found)]
 
 
@@ -156,10 +160,10 @@ def match_benchmark(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     offsets = (index.join(anchors, "term")
                .select("doc", "version", "item", "place", F.explode("positions").alias("position"))
                .withColumn("offset", F.col("position") - F.col("place")))
-    if slop:  # offsets up to slop apart share a range of one of two grids; its middle stands for it
-        offset, wide = F.col("offset"), 2 * slop
+    if slop:  # words moved in opposite directions are up to 2 * slop apart; they share a range of one of two grids
+        offset, half = F.col("offset"), 2 * slop  # the middle of a range stands for it
         offsets = offsets.withColumn("offset", F.explode(F.array(
-            (F.floor(offset / wide) * wide + slop).cast("int"), (F.floor((offset + slop) / wide) * wide).cast("int"))))
+            (F.floor(offset / (2 * half)) * 2 * half + half).cast("int"), (F.floor((offset + half) / (2 * half)) * 2 * half).cast("int"))))
     places = offsets.groupBy("doc", "version", "item", "offset").agg(F.collect_set("place").alias("places"))
     needed = windows.groupBy("item").agg(F.collect_set(F.transform("rare", lambda r: r["place"])).alias("windows"))
     candidates = (places.join(needed, "item")
