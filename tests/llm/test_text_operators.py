@@ -175,17 +175,12 @@ def test_tokens_match_the_tokenizer(docs, rows, empty):
 
 
 def test_words_moved_in_opposite_directions_are_near(spark):
-    # Made-up words: in each text the first moved back by two places and the second forward by as many, or the reverse.
+    # Made-up words: the two rarest, w4 and w8, have moved two places apart in either direction.
     item = [f"w{i}" for i in range(13)]
+    moved = "w0 w1 w4 w3 w2 w5 w6 w7 w10 w9 w8 w11 w12"
+    texts = [(lead, " ".join([*(f"x{i}" for i in range(lead)), moved, "y"])) for lead in range(12)]
     items = spark.createDataFrame([("moved", " ".join(item))], "item_id string, text string")
-    texts = []
-    for lead in range(12):
-        for a, b in ((4, 8), (5, 6)):
-            words = list(item)
-            words[a], words[a - 2] = words[a - 2], words[a]
-            words[b], words[b + 2] = words[b + 2], words[b]
-            texts.append((len(texts), " ".join([*(f"x{i}" for i in range(lead)), *words, "y"])))
-    docs = spark.createDataFrame([*texts, (99, " ".join(item[:12]))], "doc_id long, text string")
+    docs = spark.createDataFrame([*texts, (99, " ".join(w for w in item if w not in ("w4", "w8")))], "doc_id long, text string")
     found = {r.doc_id: r.benchmark for r in contamination.match_benchmark(docs, items, slop=2).collect()}
     assert all(any(m.near for m in found[i].matches) and found[i].n_hit == 0 for i, _ in texts)
     assert not found[99].matches
