@@ -1,22 +1,24 @@
 """One row per key, kept up to date from a stream and readable at any time.
 
-Spark's state store holds the row that each key's aggregation has left. Each micro-batch's changed
-keys are written to a folder of its own, which a replay after a stop writes anew. Where the
-aggregation is a least or greatest row by arrival, the result doesn't depend on how the stream
-is cut or on which file is read first.
+Each micro-batch is aggregated on its own and written to a folder of its own, which a replay after
+a stop writes anew. The same aggregation over all folders gives each key's row. It must be one that
+can be merged, such as a least or greatest row by arrival. The result then doesn't depend on how the
+stream is cut or on which file is read first, and no task has to hold the keys of the whole history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
-def follow(states: DataFrame, folder: str, checkpoint: str) -> None:
-    """Write each micro-batch's changed keys of an aggregated stream, until everything that has landed is read."""
-    def write(changed: DataFrame, epoch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+def follow(stream: DataFrame, states: Callable[[DataFrame], DataFrame], folder: str, checkpoint: str) -> None:
+    """Write the ``states`` of each micro-batch's rows, until everything that has landed is read."""
+    def write(rows: DataFrame, epoch: int) -> None:
+        states(rows).write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
 
-    (states.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 

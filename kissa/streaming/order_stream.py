@@ -26,6 +26,6 @@ def stream_daily_visits(spark: SparkSession, landing: str, state_root: str, chec
     """Run the stream over everything landed so far, then return daily visits of all orders."""
     stream = (spark.readStream.schema(schemas.DRINK_ORDERS).option("maxFilesPerTrigger", files_per_batch).parquet(landing))
     first = F.min(F.struct(*ARRIVAL, "store")).alias("first")
-    follow(typed_orders(stream).groupBy(*ORDER_KEY).agg(first), state_root, checkpoint)
+    follow(stream, lambda rows: typed_orders(rows).groupBy(*ORDER_KEY).agg(first), state_root, checkpoint)
     orders = current(spark, state_root, STATE, ORDER_KEY, F.min("first").alias("first"))
     return daily_visits(stores.code_of(orders.select(*ORDER_KEY, "first.store"), "store"))

@@ -31,7 +31,7 @@ def _latest(*values: Column) -> Column:
 
 
 def booking_states(reservations: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Per event and member, whether the latest reservation row takes a seat. Works on tables and streams."""
+    """Per event and member, whether the latest reservation row takes a seat."""
     rows = with_arrival(reservations)
     excluded = excluded_events(exclusions)
     rows = rows.join(excluded, (rows["event_id"] == excluded["_excluded_id"]) & (rows["_src"] == 1), "left_anti")
@@ -41,7 +41,7 @@ def booking_states(reservations: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 
 def event_states(events: DataFrame) -> DataFrame:
-    """Per event, its latest row. Works on tables and streams."""
+    """Per event, its latest row."""
     return (with_arrival(events.where(F.col("event_id").isNotNull())).groupBy("event_id")
             .agg(_latest(F.col("status"), F.col("company"), F.col("store"), F.col("student_attendance_max").alias("capacity"))))
 
@@ -50,14 +50,14 @@ def follow_bookings(spark: SparkSession, landing: str, exclusions: DataFrame, ro
     """Bring the reservations' states under ``root`` up to date with the files in ``landing``."""
     stream = (spark.readStream.schema(schemas.MEETUP_RESERVATIONS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    follow(booking_states(stream, exclusions), f"{root}/bookings", f"{root}/_progress/bookings")
+    follow(stream, lambda rows: booking_states(rows, exclusions), f"{root}/bookings", f"{root}/_progress/bookings")
 
 
 def follow_events(spark: SparkSession, landing: str, root: str, files_per_batch: int = 100) -> None:
     """Bring the events' states under ``root`` up to date with the files in ``landing``."""
     stream = (spark.readStream.schema(schemas.HOSTED_EVENTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    follow(event_states(stream), f"{root}/events", f"{root}/_progress/events")
+    follow(stream, event_states, f"{root}/events", f"{root}/_progress/events")
 
 
 def board(bookings: DataFrame, events: DataFrame) -> DataFrame:

@@ -25,3 +25,14 @@ def test_copies_are_chosen_by_arrival_and_not_by_file_time(spark, tmp_path):
         for _ in range(2):  # a second run finds nothing new
             got = stream_daily_visits(spark, str(landing), str(state), str(tmp_path / f"progress-{turn}"), stores, files_per_batch=2)
             assert [tuple(r)[1:] for r in got.collect()] == [(101, 2, 1)]
+
+
+def test_no_order_is_held_between_micro_batches(spark, tmp_path):
+    landing, progress = tmp_path / "landing", tmp_path / "progress"
+    rows = [dict(order_id=i, connected_id="p", registered_at="2024-05-03 10:00:00", store="Alpha店", source="sheet", line_no=i)
+            for i in range(4)]
+    for row in rows:
+        feed(spark, "drink_orders", [row]).coalesce(1).write.mode("append").parquet(str(landing))
+    got = stream_daily_visits(spark, str(landing), str(tmp_path / "state"), str(progress), StoreDim(feed(spark, "stores", STORES)))
+    assert [tuple(r)[1:] for r in got.collect()] == [(101, 4, 1)]
+    assert len(list((progress / "commits").glob("[0-9]*"))) == 4 and not (progress / "state").exists()
