@@ -1,8 +1,9 @@
-"""Staged tables are built in small pieces."""
+"""Staged tables are built in small pieces, and the marts don't number orders."""
 
 from __future__ import annotations
 
 from kissa import jobs
+from kissa.plans import refresh
 
 
 def test_a_task_reads_a_small_piece_of_a_feed(spark, tmp_path, monkeypatch):
@@ -13,3 +14,9 @@ def test_a_task_reads_a_small_piece_of_a_feed(spark, tmp_path, monkeypatch):
     table = jobs.Workspace(spark, str(tmp_path), stage=True)._staged(spark.read.parquet(path))
     assert len(table.inputFiles()) > 1 and table.count() == 200_000
     assert spark.conf.get(jobs.PIECE_SIZE) == before
+
+
+def test_snapshot_reads_its_own_tables_back(spark, sf001, tmp_path):
+    ws = jobs.Workspace(spark, sf001, stage=True)
+    refresh.preview_snapshot(ws, str(tmp_path))
+    assert all(f"{tmp_path}/{name}/" in ws.built[name].inputFiles()[0] for name in refresh.TABLES)
