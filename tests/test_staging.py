@@ -16,6 +16,13 @@ def test_a_task_reads_a_small_piece_of_a_feed(spark, tmp_path, monkeypatch):
     assert spark.conf.get(jobs.PIECE_SIZE) == before
 
 
+def test_marts_and_profile_are_built_without_order_numbers(spark, sf001, monkeypatch):
+    ws = jobs.Workspace(spark, sf001)
+    monkeypatch.setattr(jobs.orders, "order_wide", lambda orders: None)
+    tables = refresh.build_tables(ws)
+    assert all(tables[name]().columns for name in ("daily", "monthly", "user"))
+
+
 def test_snapshot_reads_its_own_tables_back(spark, sf001, tmp_path):
     ws = jobs.Workspace(spark, sf001, stage=True)
     refresh.preview_snapshot(ws, str(tmp_path))
