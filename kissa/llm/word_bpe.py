@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +82,8 @@ class WordBpe(dict):
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = {i: s for s, i in [*self.ids.items(), *self.special.items()]}
+        strings = {i: s for s, i in [*self.ids.items(), *self.special.items()]}
+        self.strings = pa.array(map(strings.get, range(max(strings) + 1)), pa.string())
         word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.split, self.places = word.findall, word.finditer
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
@@ -149,9 +151,16 @@ class WordBpe(dict):
         return b"".join(np.int32(self.special[part]).tobytes() if part in self.special
                         else b"".join(map(self.__getitem__, self.words(part))) for part in self.apart(text))
 
-    def decode(self, ids: list[int]) -> str:
-        """The token strings with a space between any two."""
-        return " ".join(map(self.strings.__getitem__, ids))
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The token strings of each list with a space between any two; a null list has none.
+
+        Whole columns are looked up and joined, so that no token becomes a Python object.
+        """
+        strings = self.strings.take(lists.flatten())
+        if strings.null_count:
+            raise KeyError("an id that the vocabulary lacks")
+        ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), strings), " ")
 
 
 @lru_cache(maxsize=1)
@@ -183,6 +192,5 @@ def decode_ids(tokens: DataFrame, ids: str = "ids", vocabulary: str | None = Non
     """Add the text that the array ``ids`` decodes to."""
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        decode = load(_path(vocabulary)).decode
-        return pa.array([decode(x.as_py() or []) for x in lists], pa.string())
+        return load(_path(vocabulary)).decode(lists)
     return tokens.withColumn(text, decoded(quoted(ids)))

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -174,6 +175,16 @@ def test_tokens_match_the_tokenizer(docs, rows, empty):
     assert word_bpe.encode_texts(empty).count() == 0
 
 
+def test_columns_of_ids_are_decoded_whole():
+    mine = word_bpe.WordBpe(os.path.join(os.environ["TOKENIZER_DIR"], word_bpe.VOCABULARY))
+    the, end = mine.ids["the</w>"], mine.special["<|endoftext|>"]
+    lists = pa.array([[the] * 9, [the, end], None, [], [end]], pa.list_(pa.int32()))
+    assert mine.decode(lists[1:]).to_pylist() == ["the</w> <|endoftext|>", "", "", "<|endoftext|>"]
+    assert mine.decode(lists[:0]).to_pylist() == []
+    with pytest.raises(KeyError):
+        mine.decode(pa.array([[the, None]], pa.list_(pa.int32())))
+
+
 def test_words_moved_in_opposite_directions_are_near(spark):
     # Made-up words: the two rarest, w4 and w8, have moved two places apart in either direction.
     item = [f"w{i}" for i in range(13)]
