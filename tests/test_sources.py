@@ -35,6 +35,22 @@ def test_csv_folder_mixed_files(spark):
                    ("b.csv", 1): ("鈴木", "5", None), ("b.csv", 2): ("佐藤", "6", None)}
 
 
+def test_csv_rows_are_numbered_without_shuffling_them(spark):
+    folder = tempfile.mkdtemp(prefix="csv-many-")
+    # Made-up rows.
+    for name in ("a", "b"):
+        _write(folder, f"{name}.csv", "名前,値\n" + "".join(f"{name},{i}\n" for i in range(1, 50)), "utf-8")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the files were large
+    try:
+        rows = read_csv_folder(spark, folder, HEADERS)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert all(r.line_no == int(r.value) for r in rows.collect()) and rows.count() == 98
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_csv_folder_errors(spark):
     empty = tempfile.mkdtemp(prefix="csv-empty-")
     with pytest.raises(EmptyFolder):
