@@ -36,3 +36,11 @@ def test_whole_orders_are_shuffled_once(spark, sf001, capsys):
     orders.orders_by_person(ws.feeds.drink_orders, ws.stores).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 2  # the orders, and the number of orders of each person
+
+
+def test_marked_person_days_need_no_shuffle_of_persons(spark, capsys):
+    raw, stores = made_up(spark)
+    rows = orders.with_person_day(orders.orders_by_person(raw, stores).localCheckpoint())
+    for build in (orders.daily_visits, orders.monthly_person_days, profiles.user_visit_profile):
+        build(rows).explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
